@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import decode_payment, decode_rate
+from ..functions.codes import PAYMENT_LABELS, RATE_LABELS, decode_payment, decode_rate
 from ..functions.periods import file_month, file_year
-from ..functions.times import hour_start, month_start, rush_hour_flag
+from ..functions.times import RUSH_HOURS, month_start, rush_hour_flag
 from ..functions.units import money_total
 from ..operators.lookups import lookup_column, sized_dimension
 from ..sources.tables import read_table
-from .trips import UNKNOWN, drop_repeated_headers, load_trips_from, zone_boroughs
+from .trips import (LOAD_TRIPS_SQL, UNKNOWN, ZONE_BOROUGHS_SQL, drop_repeated_headers, file_period_sql,
+                    label_case_sql, load_trips_from, zone_boroughs)
 
 MONEY_PARTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
                "congestion_surcharge")
@@ -279,3 +280,116 @@ def run_trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_trip_rows(*_trips(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+def _cents_sql(column: str) -> str:
+    return f"round(CAST(CAST({column} AS DOUBLE) AS DECIMAL(38, 10)), 2)"
+
+
+def _money_total_sql(column: str) -> str:
+    return f"CAST(coalesce(sum({_cents_sql(column)}), 0) AS DECIMAL(18, 2))"
+
+
+_RUSH_SQL = f"CAST(CASE WHEN hour(tpep_pickup_datetime) IN ({', '.join(map(str, RUSH_HOURS))}) THEN 1 ELSE 0 END AS INTEGER)"
+_YEAR_SQL, _MONTH_SQL = file_period_sql("source_file", 2), file_period_sql("source_file", 1)
+_NOT_HEADER_SQL = "store_and_fwd_flag IS DISTINCT FROM 'store_and_fwd_flag'"
+_BOTH_SQL = "(SELECT {cols} FROM taxi_trips UNION ALL SELECT {cols} FROM taxi_trips_coords)"
+
+RUSH_HOUR_BOROUGH_REVENUE_SQL = f"""WITH z AS ({ZONE_BOROUGHS_SQL})
+SELECT coalesce(z.Borough, 'Unknown') AS borough, {_RUSH_SQL} AS rush_hour, count(*) AS trips,
+  {_money_total_sql("total_amount")} AS revenue
+FROM taxi_trips t LEFT JOIN z ON z.LocationID = t.PULocationID
+WHERE t.tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2"""
+
+BOROUGH_FLOW_MATRIX_SQL = f"""WITH z AS ({ZONE_BOROUGHS_SQL}),
+c AS (SELECT coalesce(p.Borough, 'Unknown') AS pickup_borough, coalesce(d.Borough, 'Unknown') AS dropoff_borough,
+  count(*) AS trips FROM taxi_trips t LEFT JOIN z p ON p.LocationID = t.PULocationID
+  LEFT JOIN z d ON d.LocationID = t.DOLocationID WHERE {_NOT_HEADER_SQL} GROUP BY 1, 2)
+SELECT pickup_borough, dropoff_borough, trips, trips / sum(trips) OVER () AS share FROM c"""
+
+TIP_RATE_BY_BOROUGH_SQL = f"""WITH z AS ({ZONE_BOROUGHS_SQL}),
+c AS (SELECT coalesce(z.Borough, 'Unknown') AS borough, count(*) AS trips,
+  {_money_total_sql("fare_amount")} AS fares, {_money_total_sql("tip_amount")} AS tips
+  FROM taxi_trips t LEFT JOIN z ON z.LocationID = t.PULocationID
+  WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY 1)
+SELECT borough, trips, fares, tips, CAST(tips AS DOUBLE) / CAST(fares AS DOUBLE) AS tip_rate FROM c"""
+
+MONTHLY_TRIPS_BY_BOROUGH_SQL = f"""WITH l AS ({LOAD_TRIPS_SQL})
+SELECT year, month, coalesce(PULocationID, 'Unknown') AS borough, count(*) AS trips,
+  CAST(sum(passenger_count) AS BIGINT) AS passengers FROM l GROUP BY 1, 2, 3"""
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""WITH c AS (SELECT {_YEAR_SQL} AS year, {_MONTH_SQL} AS month,
+  coalesce({label_case_sql("payment_type", PAYMENT_LABELS)}, 'Unmapped') AS payment, count(*) AS trips
+  FROM {_BOTH_SQL.format(cols="payment_type, store_and_fwd_flag, source_file")} WHERE {_NOT_HEADER_SQL} GROUP BY 1, 2, 3)
+SELECT year, month, payment, trips, trips / sum(trips) OVER (PARTITION BY year, month) AS share FROM c"""
+
+FARE_PER_MILE_BY_RATE_SQL = f"""WITH c AS (SELECT coalesce({label_case_sql("RatecodeID", RATE_LABELS)}, 'Unmapped') AS rate,
+  count(*) AS trips, sum(CAST(trip_distance AS DOUBLE)) AS miles, {_money_total_sql("fare_amount")} AS fares
+  FROM {_BOTH_SQL.format(cols="RatecodeID, trip_distance, fare_amount")}
+  WHERE trip_distance > 0 AND trip_distance <= 100 AND fare_amount > 0 GROUP BY 1)
+SELECT rate, trips, miles, fares, CAST(fares AS DOUBLE) / miles AS fare_per_mile FROM c"""
+
+AIRPORT_TRIPS_BY_MONTH_SQL = f"""SELECT {_YEAR_SQL} AS year, {_MONTH_SQL} AS month,
+  {label_case_sql("RatecodeID", RATE_LABELS)} AS rate, count(*) AS trips, {_money_total_sql("total_amount")} AS revenue
+FROM {_BOTH_SQL.format(cols="RatecodeID, total_amount, source_file")} WHERE RatecodeID IN (2, 3) GROUP BY 1, 2, 3"""
+
+CONGESTION_SURCHARGE_BY_MONTH_SQL = f"""SELECT {_YEAR_SQL} AS year, {_MONTH_SQL} AS month, count(*) AS trips,
+  count_if(congestion_surcharge > 0) AS charged, count_if(congestion_surcharge < 0) AS refunded,
+  {_money_total_sql("congestion_surcharge")} AS surcharge
+FROM taxi_trips WHERE congestion_surcharge IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_TRIP_COUNTS_SQL = f"""SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+  sum(CAST(trip_distance AS DOUBLE)) AS distance
+FROM {_BOTH_SQL.format(cols="tpep_pickup_datetime, trip_distance")} WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1"""
+
+TOP_ZONE_PAIRS_PER_MONTH_SQL = f"""WITH c AS (SELECT {_YEAR_SQL} AS year, {_MONTH_SQL} AS month, PULocationID,
+  DOLocationID, count(*) AS trips FROM taxi_trips WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY trips DESC, PULocationID, DOLocationID)
+  AS INTEGER) AS rank FROM c)
+SELECT year, month, rank, PULocationID, DOLocationID, trips FROM r WHERE rank <= 10"""
+
+TRIP_SPEED_BY_HOUR_SQL = f"""WITH r AS (SELECT tpep_pickup_datetime AS p, trip_distance,
+  epoch_us(tpep_dropoff_datetime) / 1e6 - epoch_us(tpep_pickup_datetime) / 1e6 AS secs
+  FROM {_BOTH_SQL.format(cols="tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance")})
+SELECT CAST(hour(p) AS INTEGER) AS hour_of_day, count(*) AS trips,
+  sum(CAST(trip_distance AS DOUBLE)) / (sum(secs) / 3600.0) AS mph
+FROM r WHERE secs > 0 AND secs <= 21600 AND trip_distance > 0 AND trip_distance <= 100 GROUP BY 1"""
+
+_MONTH_BOUNDS_SQL = f"""make_timestamp({_YEAR_SQL}, {_MONTH_SQL}, 1, 0, 0, 0) AS ms,
+  make_timestamp({_YEAR_SQL}, {_MONTH_SQL}, 1, 0, 0, 0) + INTERVAL 1 MONTH AS nm"""
+
+LATE_TRIP_ROWS_SQL = f"""WITH r AS (SELECT tpep_pickup_datetime AS p, source_file, {_MONTH_BOUNDS_SQL}
+  FROM {_BOTH_SQL.format(cols="tpep_pickup_datetime, store_and_fwd_flag, source_file")} WHERE {_NOT_HEADER_SQL})
+SELECT source_file, count(*) AS rows, count_if(p < ms) AS before, count_if(p >= nm) AS after,
+  count_if(p IS NULL) AS no_pickup FROM r GROUP BY 1"""
+
+
+def _quality_sql(table: str, parts: tuple) -> str:
+    money = " + ".join(f"coalesce(CAST({c} AS DOUBLE), 0)" for c in parts)
+    return f"""SELECT '{table}' AS table_name, rule, violations FROM (SELECT
+  count_if(tpep_pickup_datetime IS NULL) AS null_pickup,
+  count_if(tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+  count_if(tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 24 HOURS) AS over_24h,
+  count_if(passenger_count IS NULL OR passenger_count = 0) AS no_passengers,
+  count_if(trip_distance IS NULL OR trip_distance <= 0) AS zero_distance,
+  count_if(fare_amount < 0) AS negative_fare,
+  count_if(abs(coalesce(CAST(total_amount AS DOUBLE), 0) - ({money})) > 0.01) AS total_mismatch,
+  count_if(payment_type IS NULL OR payment_type NOT BETWEEN 1 AND 6) AS unmapped_payment,
+  count_if(RatecodeID IS NULL OR RatecodeID NOT BETWEEN 1 AND 6) AS unmapped_rate,
+  count_if(tpep_pickup_datetime < ms OR tpep_pickup_datetime >= nm) AS outside_file_month
+  FROM (SELECT *, {_MONTH_BOUNDS_SQL} FROM {table} WHERE {_NOT_HEADER_SQL}))
+UNPIVOT (violations FOR rule IN (null_pickup, dropoff_before_pickup, over_24h, no_passengers, zero_distance,
+  negative_fare, total_mismatch, unmapped_payment, unmapped_rate, outside_file_month))"""
+
+
+TRIP_QUALITY_AUDIT_SQL = (_quality_sql("taxi_trips", MONEY_PARTS) + "\nUNION ALL\n"
+                          + _quality_sql("taxi_trips_coords", MONEY_PARTS[:-1]))
+
+DUPLICATE_TRIP_ROWS_SQL = """WITH f AS (SELECT source_file, count(*) AS rows, count(DISTINCT t) AS distinct_rows
+  FROM (SELECT source_file, taxi_trips AS t FROM taxi_trips) GROUP BY 1
+  UNION ALL SELECT source_file, count(*), count(DISTINCT t)
+  FROM (SELECT source_file, taxi_trips_coords AS t FROM taxi_trips_coords) GROUP BY 1)
+SELECT source_file, rows, distinct_rows, rows - distinct_rows AS extra_copies FROM f"""

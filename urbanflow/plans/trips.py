@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import COUNTY_BOROUGHS, county_to_borough, decode_payment, decode_rate
+from ..functions.codes import COUNTY_BOROUGHS, PAYMENT_LABELS, RATE_LABELS, county_to_borough, decode_payment, decode_rate
 from ..functions.periods import file_month, file_year
 from ..operators.lookups import latest_per_key, lookup_column, merge_with_precedence, sized_dimension
 from ..operators.nearest import DEFAULT_RADIUS_MILES, NearestIndex, geocode_points
@@ -288,3 +288,105 @@ def rewrite_trip_month(spark: SparkSession, year: int, month: int, input_dir: st
     written = spark.read.schema(rows.schema).parquet(output_path)
     return written.where((F.col("year") == year) & (F.col("month") == month))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+def label_case_sql(column: str, mapping: dict) -> str:
+    """A SQL CASE giving ``mapping``'s label for ``column``, NULL otherwise."""
+    arms = " ".join(f"WHEN {code} THEN '{label}'" for code, label in mapping.items())
+    return f"CASE {column} {arms} END"
+
+
+def file_period_sql(column: str, part: int) -> str:
+    """Year (``part`` 2) or month (``part`` 1) of a monthly file name in SQL, NULL for other names."""
+    return f"TRY_CAST(NULLIF(regexp_extract({column}, '^taxi_data_(0[1-9]|1[0-2])-([0-9]{{4}})\\.csv$', {part}), '') AS INTEGER)"
+
+
+# Zone id -> borough, latest listing winning.
+ZONE_BOROUGHS_SQL = """SELECT LocationID, Borough FROM taxi_zones
+QUALIFY row_number() OVER (PARTITION BY LocationID ORDER BY line_no DESC) = 1"""
+
+_COUNTY_CASE = label_case_sql("county", {f"'{k}'": v for k, v in COUNTY_BOROUGHS.items()})
+
+# ZIP -> borough from the county list (five borough counties only) and from the borough list.
+ZIP_SOURCE_1_SQL = f"""SELECT zip_code AS zip, {_COUNTY_CASE} AS borough FROM zip_counties
+WHERE county IN ({", ".join(f"'{c}'" for c in COUNTY_BOROUGHS)})
+QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY line_no DESC) = 1"""
+
+ZIP_SOURCE_2_SQL = """SELECT zip, borough FROM zip_boroughs
+QUALIFY row_number() OVER (PARTITION BY zip ORDER BY line_no DESC) = 1"""
+
+# ZIP -> borough: source 2 over the 0 -> Unknown entry over source 1.
+BUILD_ZIP_BOROUGHS_SQL = f"""WITH s1 AS ({ZIP_SOURCE_1_SQL}), s2 AS ({ZIP_SOURCE_2_SQL}),
+m AS (SELECT zip, borough, 0 AS p FROM s1 UNION ALL SELECT 0, 'Unknown', 1 UNION ALL SELECT zip, borough, 2 FROM s2)
+SELECT zip, borough FROM m QUALIFY row_number() OVER (PARTITION BY zip ORDER BY p DESC) = 1"""
+
+ZIP_SOURCE_CONFLICTS_SQL = f"""WITH s1 AS ({ZIP_SOURCE_1_SQL}), s2 AS ({ZIP_SOURCE_2_SQL})
+SELECT s1.zip, s1.borough AS borough_1, s2.borough AS borough_2 FROM s1 JOIN s2 USING (zip)
+WHERE s1.borough IS DISTINCT FROM s2.borough"""
+
+ZONE_LOOKUP_CONFLICTS_SQL = """SELECT LocationID, count(*) AS listings, count(DISTINCT Borough) AS boroughs,
+  (SELECT z2.Borough FROM taxi_zones z2 WHERE z2.LocationID = z.LocationID ORDER BY z2.line_no DESC LIMIT 1) AS winner
+FROM taxi_zones z GROUP BY LocationID HAVING count(*) > 1"""
+
+DROP_REPEATED_HEADERS_SQL = "SELECT * FROM taxi_trips WHERE store_and_fwd_flag IS DISTINCT FROM 'store_and_fwd_flag'"
+
+
+def geocoded_points_sql(points: str, radius: float = DEFAULT_RADIUS_MILES) -> str:
+    """CTEs ``pts``..``geo``: nearest centroid of every distinct non-NULL point, by brute force."""
+    return f"""pts AS (SELECT DISTINCT lat, lon FROM ({points}) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+ok AS (SELECT lat, lon FROM pts WHERE NOT isnan(lat) AND NOT isnan(lon) AND lat BETWEEN -90 AND 90
+  AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)),
+dist AS (SELECT o.lat, o.lon, c.zip, 2 * 3958.8 * asin(sqrt(least(1.0,
+    pow(sin((radians(c.lat) - radians(CAST(o.lat AS DOUBLE))) / 2), 2)
+    + cos(radians(CAST(o.lat AS DOUBLE))) * cos(radians(c.lat))
+      * pow(sin((radians(c.lon) - radians(CAST(o.lon AS DOUBLE))) / 2), 2)))) AS miles
+  FROM ok o CROSS JOIN zip_centroids c),
+best AS (SELECT lat, lon, zip, miles FROM dist QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY miles, zip) = 1),
+geo AS (SELECT p.lat, p.lon, CASE WHEN b.miles <= {radius} THEN b.zip ELSE 0 END AS zip,
+  CASE WHEN b.miles <= {radius} THEN b.miles END AS miles
+  FROM pts p LEFT JOIN best b ON b.lat = p.lat AND b.lon = p.lon)"""
+
+
+_TRIP_ENDS_SQL = """SELECT pickup_latitude AS lat, pickup_longitude AS lon FROM taxi_trips_coords
+UNION ALL SELECT dropoff_latitude, dropoff_longitude FROM taxi_trips_coords"""
+
+NEAREST_ZIP_SQL = f"WITH {geocoded_points_sql(_TRIP_ENDS_SQL)} SELECT lat, lon, zip, miles FROM geo"
+
+TRIPS_PER_ZIP_SQL = f"""WITH {geocoded_points_sql(_TRIP_ENDS_SQL)},
+ends AS (SELECT coalesce(gp.zip, 0) AS pz, coalesce(gd.zip, 0) AS dz FROM taxi_trips_coords t
+  LEFT JOIN geo gp ON gp.lat = t.pickup_latitude AND gp.lon = t.pickup_longitude
+  LEFT JOIN geo gd ON gd.lat = t.dropoff_latitude AND gd.lon = t.dropoff_longitude),
+u AS (SELECT pz AS zip, 1 AS p, 0 AS d FROM ends UNION ALL SELECT dz, 0, 1 FROM ends)
+SELECT zip, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs FROM u GROUP BY zip"""
+
+
+_RATE_SQL = label_case_sql("t.RatecodeID", RATE_LABELS)
+_PAYMENT_SQL = label_case_sql("t.payment_type", PAYMENT_LABELS)
+_MONEY_SQL = "t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.improvement_surcharge, t.total_amount"
+
+CLEAN_TRIPS_ZONES_SQL = f"""WITH z AS ({ZONE_BOROUGHS_SQL})
+SELECT t.VendorID, t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
+  {_RATE_SQL} AS RatecodeID, t.store_and_fwd_flag, pu.Borough AS PULocationID, dz.Borough AS DOLocationID,
+  {_PAYMENT_SQL} AS payment_type, {_MONEY_SQL}, t.congestion_surcharge, t.source_file
+FROM taxi_trips t LEFT JOIN z pu ON pu.LocationID = t.PULocationID LEFT JOIN z dz ON dz.LocationID = t.DOLocationID"""
+
+CLEAN_TRIPS_COORDS_SQL = f"""WITH {geocoded_points_sql(_TRIP_ENDS_SQL)}, zb AS ({BUILD_ZIP_BOROUGHS_SQL})
+SELECT t.VendorID, t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
+  {_RATE_SQL} AS RatecodeID, t.store_and_fwd_flag, {_PAYMENT_SQL} AS payment_type, {_MONEY_SQL}, t.source_file,
+  coalesce(bp.borough, 'Unknown') AS PULocationID, coalesce(bd.borough, 'Unknown') AS DOLocationID
+FROM taxi_trips_coords t
+LEFT JOIN geo gp ON gp.lat = t.pickup_latitude AND gp.lon = t.pickup_longitude
+LEFT JOIN geo gd ON gd.lat = t.dropoff_latitude AND gd.lon = t.dropoff_longitude
+LEFT JOIN zb bp ON bp.zip = coalesce(gp.zip, 0)
+LEFT JOIN zb bd ON bd.zip = coalesce(gd.zip, 0)"""
+
+_CLEAN_COLUMNS_SQL = ", ".join(CLEAN_TRIP_COLUMNS)
+
+# All monthly files of both layouts, cleaned, without header rows, tagged with the file's year and month.
+LOAD_TRIPS_SQL = f"""WITH zt AS ({CLEAN_TRIPS_ZONES_SQL}), ct AS ({CLEAN_TRIPS_COORDS_SQL}),
+u AS (SELECT {_CLEAN_COLUMNS_SQL}, source_file FROM zt UNION ALL SELECT {_CLEAN_COLUMNS_SQL}, source_file FROM ct)
+SELECT {_CLEAN_COLUMNS_SQL}, {file_period_sql("source_file", 2)} AS year, {file_period_sql("source_file", 1)} AS month
+FROM u WHERE store_and_fwd_flag IS DISTINCT FROM 'store_and_fwd_flag'
+  AND {file_period_sql("source_file", 2)} IS NOT NULL"""
