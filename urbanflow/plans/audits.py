@@ -61,3 +61,19 @@ def run_time_extents(spark: SparkSession, data_dir: str) -> DataFrame:
         time_extent(t("weather_polls"), "weather_polls", "dt", epoch_to_utc("dt")),
         time_extent(t("sensor_readings"), "sensor_readings", "landed_at"),
     ])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
+
+TIME_EXTENTS_SQL = """SELECT 'taxi_trips' AS table_name, 'tpep_pickup_datetime' AS column_name,
+  min(tpep_pickup_datetime) AS earliest, max(tpep_pickup_datetime) AS latest FROM taxi_trips
+UNION ALL SELECT 'taxi_trips_coords', 'tpep_pickup_datetime', min(tpep_pickup_datetime), max(tpep_pickup_datetime)
+  FROM taxi_trips_coords
+UNION ALL SELECT 'collisions', 'crash_date', CAST(min(crash_date) AS TIMESTAMP), CAST(max(crash_date) AS TIMESTAMP)
+  FROM collisions
+UNION ALL SELECT 'hourly_weather', 'time', min(time), max(time) FROM hourly_weather
+UNION ALL SELECT 'weather_polls', 'dt', CAST(to_timestamp(min(dt)) AS TIMESTAMP), CAST(to_timestamp(max(dt)) AS TIMESTAMP)
+  FROM weather_polls
+UNION ALL SELECT 'sensor_readings', 'landed_at', min(landed_at), max(landed_at) FROM sensor_readings"""

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_label, normalize_street, title_case
-from ..functions.times import combine_date_time, format_date, rush_hour_flag
+from ..functions.times import RUSH_HOURS, combine_date_time, format_date, rush_hour_flag
 from ..operators.lookups import lookup_column, sized_dimension
 from ..sources.tables import read_table
-from .trips import UNKNOWN, build_zip_boroughs
+from .trips import BUILD_ZIP_BOROUGHS_SQL, UNKNOWN, build_zip_boroughs
 
 # The 29 columns of a collision record, in feed order.
 COLLISION_COLUMNS = (
@@ -284,3 +284,85 @@ def run_earliest_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sample_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_collisions(_collisions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_CLOCK_SQL = "'([01]?[0-9]|2[0-3]):[0-5][0-9]'"
+_RUSH_SQL = ", ".join(map(str, RUSH_HOURS))
+
+CLEAN_COLLISIONS_SQL = f"""WITH c AS (SELECT *, CASE WHEN crash_time IS NULL THEN CAST(crash_date AS TIMESTAMP)
+  WHEN regexp_full_match(crash_time, {_CLOCK_SQL}) THEN CAST(crash_date AS TIMESTAMP)
+    + to_hours(CAST(split_part(crash_time, ':', 1) AS INTEGER)) + to_minutes(CAST(split_part(crash_time, ':', 2) AS INTEGER))
+  END AS crash_date_time FROM collisions WHERE crash_date IS NOT NULL)
+SELECT *, CAST(CASE WHEN hour(crash_date_time) IN ({_RUSH_SQL}) THEN 1 ELSE 0 END AS INTEGER) AS rush_hour FROM c"""
+
+CHECK_CRASH_DATES_SQL = """SELECT rule, violations, violations = 0 AS passed FROM (SELECT
+  count_if(crash_date <= DATE '2011-12-31') AS after_2011, count_if(crash_date >= current_date) AS before_as_of,
+  count_if(crash_date IS NULL) AS date_present FROM collisions)
+UNPIVOT (violations FOR rule IN (after_2011, before_as_of, date_present))"""
+
+TITLE_CASE_SQL = ("array_to_string(list_transform(string_split(lower({c}), ' '), "
+                  "lambda w: upper(w[1]) || w[2:]), ' ')")
+
+TITLE_CASE_BOROUGHS_SQL = f"""SELECT borough AS borough_raw, {TITLE_CASE_SQL.format(c="borough")} AS borough
+FROM (SELECT DISTINCT borough FROM collisions WHERE borough IS NOT NULL)"""
+
+FORMAT_CRASH_DATES_SQL = """SELECT crash_date, strftime(crash_date, '%m-%d-%Y') AS crash_date_text
+FROM (SELECT DISTINCT crash_date FROM collisions WHERE crash_date IS NOT NULL)"""
+
+COLLISIONS_BY_BOROUGH_RUSH_HOUR_SQL = f"""SELECT borough, rush_hour, count(*) AS collisions,
+  CAST(coalesce(sum(number_of_persons_injured), 0) AS BIGINT) AS injured,
+  CAST(coalesce(sum(number_of_persons_killed), 0) AS BIGINT) AS killed
+FROM ({CLEAN_COLLISIONS_SQL}) GROUP BY 1, 2"""
+
+MONTHLY_COLLISION_CASUALTIES_SQL = f"""SELECT CAST(year(crash_date) AS INTEGER) AS year,
+  CAST(month(crash_date) AS INTEGER) AS month, count(*) AS collisions,
+  {", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {n}" for c, n in CASUALTY_COLUMNS.items())}
+FROM collisions WHERE crash_date IS NOT NULL GROUP BY 1, 2"""
+
+TOP_CONTRIBUTING_FACTORS_SQL = f"""WITH cited AS (SELECT rid, unnest(slots) AS factor FROM
+  (SELECT row_number() OVER () AS rid, [{", ".join(FACTOR_COLUMNS)}] AS slots FROM collisions)),
+c AS (SELECT factor, count(*) AS citations, count(DISTINCT rid) AS collisions FROM cited
+  WHERE factor IS NOT NULL AND factor <> 'Unspecified' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY citations DESC, factor) AS INTEGER) AS rank, factor, citations, collisions
+FROM c ORDER BY citations DESC, factor LIMIT 20"""
+
+VEHICLE_TYPE_COUNTS_SQL = f"""WITH v AS ({" UNION ALL ".join(f"SELECT {c} AS raw FROM collisions" for c in VEHICLE_COLUMNS)}),
+n AS (SELECT raw, lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS vehicle_type FROM v WHERE raw IS NOT NULL)
+SELECT vehicle_type, count(*) AS vehicles, count(DISTINCT raw) AS spellings FROM n WHERE vehicle_type <> ''
+GROUP BY 1"""
+
+DANGEROUS_STREETS_SQL = """WITH s AS (SELECT upper(regexp_replace(regexp_replace(on_street_name, '^\\s+|\\s+$', '', 'g'), ' +', ' ', 'g'))
+  AS street, number_of_persons_injured AS i, number_of_persons_killed AS k FROM collisions),
+c AS (SELECT street, count(*) AS collisions, CAST(coalesce(sum(i), 0) AS BIGINT) AS injured,
+  CAST(coalesce(sum(k), 0) AS BIGINT) AS killed FROM s WHERE street IS NOT NULL AND street <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY injured + killed DESC, collisions DESC, street) AS INTEGER) AS rank,
+  street, collisions, injured, killed FROM c ORDER BY injured + killed DESC, collisions DESC, street LIMIT 20"""
+
+COLLISION_ZIP_BOROUGH_MISMATCH_SQL = f"""WITH zb AS ({BUILD_ZIP_BOROUGHS_SQL}),
+r AS (SELECT {TITLE_CASE_SQL.format(c="c.borough")} AS recorded, coalesce(zb.borough, 'Unknown') AS mapped
+  FROM collisions c LEFT JOIN zb ON zb.zip = c.zip_code WHERE c.borough IS NOT NULL AND c.zip_code IS NOT NULL)
+SELECT recorded, mapped, count(*) AS collisions FROM r WHERE recorded IS DISTINCT FROM mapped GROUP BY 1, 2"""
+
+DUPLICATE_COLLISIONS_SQL = """SELECT collision_id, count(*) AS copies, count(DISTINCT c) = 1 AS identical
+FROM (SELECT collision_id, collisions AS c FROM collisions) GROUP BY 1 HAVING count(*) > 1"""
+
+COLLISION_GEO_AUDIT_SQL = """SELECT CAST(year(crash_date) AS INTEGER) AS year, count(*) AS rows,
+  count_if(latitude IS NULL OR longitude IS NULL) AS no_coords, count_if(latitude = 0 AND longitude = 0) AS zero_coords,
+  count_if(latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)) AS located,
+  count_if(borough IS NULL) AS no_borough,
+  count_if(contains(location, chr(10)) OR contains(location, chr(13))) AS broken_location
+FROM collisions WHERE crash_date IS NOT NULL GROUP BY 1"""
+
+COLLISION_VALUE_COUNTS_SQL = """WITH v AS (SELECT 'borough' AS column_name, borough AS value FROM collisions
+  UNION ALL SELECT 'vehicle_type_code1', vehicle_type_code1 FROM collisions
+  UNION ALL SELECT 'contributing_factor_vehicle_1', contributing_factor_vehicle_1 FROM collisions),
+c AS (SELECT column_name, value, count(*) AS rows FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, rows,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER) AS rank FROM c"""
+
+EARLIEST_COLLISIONS_SQL = f"""SELECT * FROM collisions ORDER BY crash_date ASC NULLS LAST, collision_id
+LIMIT {DOWNLOAD_LIMIT}"""
+
+EXPORT_COLLISIONS_JSON_SQL = "SELECT * FROM collisions"

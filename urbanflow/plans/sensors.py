@@ -123,3 +123,29 @@ def run_slowest_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stale_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_sensor_report(*_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Run date: the day the first snapshot landed.  Formats as in SENSOR_TIME_FORMATS.
+_TYPED_SENSORS_SQL = """SELECT CAST(Id AS VARCHAR) AS Id, TRY_CAST(Speed AS DOUBLE) AS Speed,
+  TRY_CAST(TravelTime AS INTEGER) AS TravelTime,
+  coalesce(try_strptime(DataAsOf, '%m/%d/%Y %H:%M:%S'), try_strptime(DataAsOf, '%Y-%m-%dT%H:%M:%S')) AS DataAsOf,
+  linkPoints, Borough, linkName FROM sensor_readings"""
+_CUTOFF_SQL = "(SELECT CAST(CAST(min(landed_at) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) FROM sensor_readings)"
+
+CLEAN_SENSORS_SQL = f"SELECT * FROM ({_TYPED_SENSORS_SQL}) WHERE DataAsOf > {_CUTOFF_SQL}"
+
+SENSOR_SPEED_BY_BOROUGH_HOUR_SQL = f"""SELECT Borough, CAST(hour(DataAsOf) AS INTEGER) AS hour_of_day, count(*) AS readings,
+  count(DISTINCT Id) AS links, avg(Speed) AS avg_speed FROM ({CLEAN_SENSORS_SQL}) WHERE Speed IS NOT NULL GROUP BY 1, 2"""
+
+SLOWEST_LINKS_SQL = f"""WITH c AS (SELECT Id, count(*) AS readings, avg(Speed) AS avg_speed,
+  arg_max(linkName, DataAsOf) AS linkName, arg_max(Borough, DataAsOf) AS Borough
+  FROM ({CLEAN_SENSORS_SQL}) WHERE Speed IS NOT NULL GROUP BY 1 HAVING count(*) >= 10)
+SELECT CAST(row_number() OVER (ORDER BY avg_speed, Id) AS INTEGER) AS rank, Id, readings, avg_speed, linkName, Borough
+FROM c ORDER BY avg_speed, Id LIMIT 10"""
+
+STALE_SENSOR_REPORT_SQL = f"""WITH t AS ({_TYPED_SENSORS_SQL})
+SELECT Borough, count(*) AS readings, count_if(DataAsOf > {_CUTOFF_SQL}) AS fresh,
+  count_if(DataAsOf IS NOT NULL AND NOT (DataAsOf > {_CUTOFF_SQL})) AS stale, count_if(DataAsOf IS NULL) AS unreadable,
+  count(DISTINCT CASE WHEN DataAsOf < TIMESTAMP '2000-01-01 00:00:00' THEN Id END) AS broken_links FROM t GROUP BY 1"""

@@ -18,7 +18,7 @@ from ..functions.codes import replace_aliases
 from ..functions.times import epoch_to_local, hour_start, utc_to_local
 from ..functions.units import celsius_to_fahrenheit, kmh_to_mph, mm_to_inches
 from ..sources.tables import read_table
-from .collisions import clean_collisions
+from .collisions import CLEAN_COLLISIONS_SQL, clean_collisions
 
 LOCAL_ZONE = "America/New_York"
 
@@ -172,3 +172,49 @@ def run_weather_condition_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_daily_borough_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_borough_temperature(read_table(spark, data_dir, "weather_polls"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_LOCAL_HOUR_SQL = f"date_trunc('hour', timezone('{LOCAL_ZONE}', time AT TIME ZONE 'UTC'))"
+_WEATHER_HOURS_SQL = f"""SELECT {_LOCAL_HOUR_SQL} AS hour, avg(temp) AS temp, avg(prcp) AS prcp, avg(wspd) AS wspd
+FROM hourly_weather GROUP BY 1"""
+_BAND_SQL = f"""CASE WHEN prcp IS NULL THEN 'unknown' WHEN prcp = 0 THEN 'dry' WHEN prcp < {HEAVY_RAIN_MM} THEN 'light'
+  ELSE 'heavy' END"""
+
+CLEAN_HOURLY_WEATHER_SQL = """SELECT time, round(CAST(temp AS DOUBLE) * 9 / 5 + 32, 1) AS temp,
+  round(CAST(dwpt AS DOUBLE) * 9 / 5 + 32, 1) AS dwpt, CAST(rhum AS DOUBLE) AS rhum,
+  round(CAST(prcp AS DOUBLE) / 25.4, 3) AS prcp, round(CAST(snow AS DOUBLE) / 25.4, 3) AS snow,
+  CAST(wdir AS DOUBLE) AS wdir, round(CAST(wspd AS DOUBLE) * 0.6214, 1) AS wspd,
+  round(CAST(wpgt AS DOUBLE) * 0.6214, 1) AS wpgt, CAST(pres AS DOUBLE) AS pres
+FROM hourly_weather WHERE time >= TIMESTAMP '2015-01-01 00:00:00' AND time < TIMESTAMP '2021-01-01 00:00:00'"""
+
+HOURLY_TRIPS_WITH_WEATHER_SQL = f"""WITH t AS (SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips
+  FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1), w AS ({_WEATHER_HOURS_SQL})
+SELECT t.hour, t.trips, w.temp, w.prcp, w.wspd FROM t LEFT JOIN w USING (hour)"""
+
+TRIPS_BY_PRECIP_BAND_SQL = f"""SELECT {_BAND_SQL} AS band, count(*) AS hours, sum(trips) AS trips,
+  sum(trips) / count(*) AS trips_per_hour FROM ({HOURLY_TRIPS_WITH_WEATHER_SQL}) GROUP BY 1"""
+
+COLLISIONS_BY_PRECIP_BAND_SQL = f"""WITH c AS (SELECT date_trunc('hour', crash_date_time) AS hour, count(*) AS collisions,
+  coalesce(sum(number_of_persons_injured), 0) AS injured FROM ({CLEAN_COLLISIONS_SQL})
+  WHERE crash_date_time IS NOT NULL GROUP BY 1), w AS ({_WEATHER_HOURS_SQL})
+SELECT {_BAND_SQL} AS band, count(*) AS hours, sum(collisions) AS collisions, CAST(sum(injured) AS BIGINT) AS injured,
+  sum(collisions) / count(*) AS collisions_per_hour FROM c LEFT JOIN w USING (hour) GROUP BY 1"""
+
+HOURLY_WEATHER_GAPS_SQL = """WITH b AS (SELECT min(time) AS first, max(time) AS last FROM hourly_weather),
+h AS (SELECT unnest(generate_series(date_trunc('hour', first) + CASE WHEN date_trunc('hour', first) < first
+  THEN INTERVAL 1 HOUR ELSE INTERVAL 0 HOUR END, last, INTERVAL 1 HOUR)) AS hour FROM b),
+c AS (SELECT time AS hour, count(*) AS rows FROM hourly_weather GROUP BY 1)
+SELECT h.hour, coalesce(c.rows, 0) AS rows FROM h LEFT JOIN c USING (hour) WHERE coalesce(c.rows, 0) <> 1"""
+
+CLEAN_BOROUGH_WEATHER_SQL = f"""SELECT timezone('{LOCAL_ZONE}', to_timestamp(dt)) AS "Time",
+  CASE WHEN name = 'Bronx County' THEN 'Bronx' ELSE name END AS "Location", main.temp AS "Temp",
+  main.feels_like AS "Feels like", weather[1].main AS "Main", weather[1].description AS "Description",
+  visibility AS "Visibility", wind.speed AS "Wind Speed" FROM weather_polls"""
+
+WEATHER_CONDITION_COUNTS_SQL = f"""SELECT "Location", "Main", count(*) AS observations, avg("Temp") AS avg_temp
+FROM ({CLEAN_BOROUGH_WEATHER_SQL}) GROUP BY 1, 2"""
+
+DAILY_BOROUGH_TEMPERATURE_SQL = f"""SELECT "Location", CAST("Time" AS DATE) AS day, count(*) AS polls, min("Temp") AS low,
+  max("Temp") AS high, avg("Temp") AS mean FROM ({CLEAN_BOROUGH_WEATHER_SQL}) WHERE "Temp" IS NOT NULL GROUP BY 1, 2"""
