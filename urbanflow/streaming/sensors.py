@@ -34,7 +34,8 @@ def stream_clean_sensors(spark: SparkSession, landing_dir: str, output_path: str
              .option("checkpointLocation", checkpoint_dir).option("path", output_path)
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return spark.read.parquet(output_path).select(*rows.columns)
+    # Reading with the stream's schema also works before any file has produced rows.
+    return spark.read.schema(rows.schema).parquet(output_path).select(*rows.columns)
 
 
 def stream_sensor_speed(spark: SparkSession, landing_dir: str, state_path: str, checkpoint_dir: str,
@@ -52,8 +53,4 @@ def stream_sensor_speed(spark: SparkSession, landing_dir: str, state_path: str,
     query = (partials.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return borough_hour_speed(spark.read.schema(_partials_schema(partials)).parquet(state_path))
-
-
-def _partials_schema(partials: DataFrame):
-    return partials.schema
+    return borough_hour_speed(spark.read.schema(partials.schema).parquet(state_path))
