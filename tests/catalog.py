@@ -52,6 +52,7 @@ QUERIES_WITH_SQL = {
     "trips_by_precip_band": (weather.run_trips_by_precip_band, weather.TRIPS_BY_PRECIP_BAND_SQL),
     "collisions_by_precip_band": (weather.run_collisions_by_precip_band, weather.COLLISIONS_BY_PRECIP_BAND_SQL),
     "hourly_weather_gaps": (weather.run_hourly_weather_gaps, weather.HOURLY_WEATHER_GAPS_SQL),
+    "clean_borough_weather": (weather.run_clean_borough_weather, weather.CLEAN_BOROUGH_WEATHER_SQL),
     "weather_condition_counts": (weather.run_weather_condition_counts, weather.WEATHER_CONDITION_COUNTS_SQL),
     "daily_borough_temperature": (weather.run_daily_borough_temperature, weather.DAILY_BOROUGH_TEMPERATURE_SQL),
     "clean_sensors": (sensors.run_clean_sensors, sensors.CLEAN_SENSORS_SQL),
