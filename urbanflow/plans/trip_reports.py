@@ -145,8 +145,8 @@ def top_zone_pairs_per_month(trips: DataFrame, k: int = 10) -> DataFrame:
 def trip_speed_by_hour(zone_trips: DataFrame, coord_trips: DataFrame) -> DataFrame:
     """Average speed (total miles / total hours) by pickup hour, over plausible trips of both layouts."""
     rows = both_layouts(zone_trips, coord_trips, "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance")
-    seconds = (F.unix_micros(F.col("tpep_dropoff_datetime").cast("timestamp"))
-               - F.unix_micros(F.col("tpep_pickup_datetime").cast("timestamp"))) / 1e6
+    # Wall-clock difference of NTZ times: no session time zone (and no clock change) is involved.
+    seconds = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / 1e6
     rows = rows.withColumn("secs", seconds).where(
         (F.col("secs") > 0) & (F.col("secs") <= 6 * 3600)
         & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
