@@ -1,4 +1,4 @@
-"""The queries that have reference SQL, as (job over a data folder, SQL) pairs, for the tests."""
+"""The queries whose result is also stated in SQL, as (job over a data folder, SQL) pairs, for the tests."""
 
 from urbanflow.plans import audits, collisions, outputs, sensors, trip_files, trip_reports, trips, weather
 

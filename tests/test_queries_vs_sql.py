@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB computes from that SQL over the same tables."""
+"""Every query with a SQL statement of its result returns what DuckDB computes from that SQL over the same tables."""
 
 import pytest
 

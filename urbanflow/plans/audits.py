@@ -63,7 +63,7 @@ def run_time_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
 

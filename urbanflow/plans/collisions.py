@@ -286,7 +286,7 @@ def run_sample_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_collisions(_collisions(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 _CLOCK_SQL = "'([01]?[0-9]|2[0-3]):[0-5][0-9]'"
 _RUSH_SQL = ", ".join(map(str, RUSH_HOURS))

@@ -125,7 +125,7 @@ def run_stale_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_sensor_report(*_readings(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 # Run date: the day the first snapshot landed.  Formats as in SENSOR_TIME_FORMATS.
 _TYPED_SENSORS_SQL = """SELECT CAST(Id AS VARCHAR) AS Id, TRY_CAST(Speed AS DOUBLE) AS Speed,

@@ -282,7 +282,7 @@ def run_duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_trip_rows(*_trips(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 def _cents_sql(column: str) -> str:
     return f"round(CAST(CAST({column} AS DOUBLE) AS DECIMAL(38, 10)), 2)"

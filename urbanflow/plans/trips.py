@@ -290,7 +290,7 @@ def rewrite_trip_month(spark: SparkSession, year: int, month: int, input_dir: st
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 def label_case_sql(column: str, mapping: dict) -> str:
     """A SQL CASE giving ``mapping``'s label for ``column``, NULL otherwise."""

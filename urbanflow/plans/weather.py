@@ -174,7 +174,7 @@ def run_daily_borough_temperature(spark: SparkSession, data_dir: str) -> DataFra
     return daily_borough_temperature(read_table(spark, data_dir, "weather_polls"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 _LOCAL_HOUR_SQL = f"date_trunc('hour', timezone('{LOCAL_ZONE}', time AT TIME ZONE 'UTC'))"
 _WEATHER_HOURS_SQL = f"""SELECT {_LOCAL_HOUR_SQL} AS hour, avg(temp) AS temp, avg(prcp) AS prcp, avg(wspd) AS wspd
