@@ -15,11 +15,11 @@ texts' hashes.  Other columns of the input are ignored.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,25 +43,43 @@ ORC_OPTIONS = {
 }
 
 
+# How byte-level tokenizers write bytes as characters: printable ones stand for themselves, the others follow U+0100.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit integers in bytes, computed when first asked for.
 
     For tokenizers that drop white space and never join characters across
-    it, so that a text's ids are those of its words in a row.
+    it, so that a text's ids are those of its words in a row.  Words of
+    Latin letters can go straight to the tokenizer's model; this is done
+    only if it gives the full tokenizer's ids for some sample words.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        samples = ["the", "Nation", "straße", "Éléphants", "año", "don"]
+        self.direct = tokenizer.model is not None and all(
+            self._by_model(w) == self._in_full(w) and self._by_model(w) + self._in_full(",") == self._in_full(w + ",") for w in samples)
+
+    def _in_full(self, word: str) -> bytes:
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _by_model(self, word: str) -> bytes:
+        letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".," and word[:-1].isalpha():
+        text = word.decode("utf-8", "replace")
+        stem = text[:-1] if text[-1] in ".," else text
+        if not (self.direct and stem.isalpha() and max(stem) < "\u0130"):
+            ids = self._in_full(text)
+        elif len(stem) < len(text):
             ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha():
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())])
         else:
-            text = word.decode("utf-8", "replace")
-            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            ids = self._by_model(text)
         self[word] = ids
         return ids
 
@@ -72,7 +90,7 @@ class WordTokens(dict):
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
