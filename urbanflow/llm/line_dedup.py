@@ -12,7 +12,8 @@ in lower case.  Lines whose key is shorter than ``min_length`` always stay.
 
 Nulls: a NULL text counts as one empty line; a NULL document id counts as
 larger than all others.  Rows that repeat a document id belong to the same
-document and keep each other's lines.  Extra columns of the input are kept.
+document and keep each other's lines.  Extra columns of the input are kept,
+except that the result's columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -121,29 +122,30 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, batches: int = 4,
      .select("doc_id", "text_hash", "pos", key.alias("key")).where(F.char_length("key") >= min_length)
      .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("key_a"), F.hash("key").alias("key_b"),
              batch.alias("batch")).write.partitionBy("batch").parquet(f"{work}/keys"))
-    schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, pos int, key_a bigint, key_b int, batch int"
-    lines = spark.read.schema(schema).parquet(f"{work}/keys")
+    repeated_schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, pos int"
+    lines = spark.read.schema(f"{repeated_schema}, key_a bigint, key_b int, batch int").parquet(f"{work}/keys")
     runs = LineRuns(spark)
     for number in range(len(bounds) + 1):
         repeated = repeated_lines(lines.where(F.col("batch") == number), runs)
         repeated.select("doc_id", "text_hash", "pos").write.mode("append").parquet(f"{work}/repeated")
         runs.compact()
     runs.drop()
-    dropped = (spark.read.schema("doc_id " + schema.split()[1].rstrip(",") + ", text_hash bigint, pos int").parquet(f"{work}/repeated")
-               .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-               .agg(F.sort_array(F.collect_set("pos")).alias("_dropped")))
-    joined = docs.join(dropped, docs[id_col].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs[text_col]) == F.col("_text_hash")), "left")
-    lines_of, gone = text_lines(F.col(text_col)), F.col("_dropped")
+    # Names that no column of the input has.
+    own_id, own_hash, gone, all_lines = (f"_{n}_{runs.name}" for n in ("id", "hash", "dropped", "lines"))
+    dropped = (spark.read.schema(repeated_schema).parquet(f"{work}/repeated")
+               .groupBy(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash))
+               .agg(F.sort_array(F.collect_set("pos")).alias(gone)))
+    joined = docs.join(dropped, docs[id_col].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs[text_col]) == F.col(own_hash)), "left")
     # The kept lines are the stretches between dropped positions, so the work is linear in the number of lines.
     stretches = F.transform(
-        F.arrays_zip(F.concat(F.array(F.lit(-1)), gone).alias("after"), F.concat(gone, F.array(F.size("_lines"))).alias("until")),
-        lambda gap: F.slice("_lines", gap["after"] + 2, gap["until"] - gap["after"] - 1))
-    return (joined.withColumn("_lines", lines_of)
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .withColumn("kept_text", F.when(gone.isNull(), F.coalesce(F.col(text_col), F.lit("")))
+        F.arrays_zip(F.concat(F.array(F.lit(-1)), gone).alias("after"), F.concat(gone, F.array(F.size(all_lines))).alias("until")),
+        lambda gap: F.slice(all_lines, gap["after"] + 2, gap["until"] - gap["after"] - 1))
+    return (joined.withColumn(all_lines, text_lines(F.col(text_col)))
+            .withColumn("n_lines", F.size(all_lines).cast("long"))
+            .withColumn("n_dropped", F.coalesce(F.size(gone), F.lit(0)).cast("long"))
+            .withColumn("kept_text", F.when(F.col(gone).isNull(), F.coalesce(F.col(text_col), F.lit("")))
                         .otherwise(F.array_join(F.flatten(stretches), "\n")))
-            .drop("_doc_id", "_text_hash", "_dropped", "_lines"))
+            .drop(own_id, own_hash, gone, all_lines))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

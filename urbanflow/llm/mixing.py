@@ -109,10 +109,9 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     Rows that share a document id are ranked alike but may get different
     numbers of copies at the border; they then all get the largest.
     """
-    copies = mix_documents(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    copies = copies.withColumnRenamed("doc_id", "_doc_id")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    copies = mix_documents(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    each = copies.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(each, docs["doc_id"].eqNullSafe(each["taken_id"])).select(*[docs[c] for c in docs.columns])
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:
