@@ -94,12 +94,14 @@ def randomness(text: Column) -> Column:
         spread = F.sqrt((expected - 1) * (expected - 2) / (n - 1))
         run_score = F.when(spread > 0, F.abs(runs - expected) / spread).otherwise(F.sqrt(n))
         codes = F.transform(F.split(body, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-        mean = F.aggregate(codes, F.lit(0.0), lambda a, b: a + b) / n
-        centred = F.transform(codes, lambda c: c - mean)
-        count = F.char_length(body)
-        products = F.zip_with(F.slice(centred, F.lit(1), count - 1), F.slice(centred, F.lit(2), count - 1), lambda a, b: a * b)
-        variance = F.aggregate(centred, F.lit(0.0), lambda a, b: a + b * b)
-        serial = F.when(variance > 0, F.abs(F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / variance + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n))
+        add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        count, total = F.char_length(body), add(codes)
+        # Sums of squares and of neighbours' products around the mean, from plain sums, so that the work is linear.
+        variance = add(F.transform(codes, lambda c: c * c)) - total * total / n
+        products = add(F.zip_with(F.slice(codes, F.lit(1), count - 1), F.slice(codes, F.lit(2), count - 1), lambda a, b: a * b))
+        ends = F.element_at(codes, 1) + F.element_at(codes, -1)
+        together = products - total / n * (2 * total - ends) + (n - 1) * total * total / (n * n)
+        serial = F.when(variance > 1e-6, F.abs(together / variance + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n))
         p = F.least(F.lit(1.0), 3 * F.least(_upper_tail(uniform), 2 * _upper_tail(run_score), 2 * _upper_tail(serial)))
         result = p if result is None else F.when(F.regexp_like(body, F.lit(pattern)), p).otherwise(result)
     return result
