@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A monthly trip file name: month 01-12, a hyphen, a four-digit year.
-MONTHLY_FILE_PATTERN = r"^taxi_data_(0[1-9]|1[0-2])-([0-9]{4})\.csv$"
-
-# A yearly trip file name, made by concatenating twelve monthly files.
-YEARLY_FILE_PATTERN = r"^taxi_data_([0-9]{4})\.csv$"
+MONTHLY_FILE_PATTERN = r"^taxi_data_(0[1-9]|1[0-2])-([0-9]{4})\.csv\z"
 
 
 def _col(c) -> Column:
@@ -18,7 +15,7 @@ def _col(c) -> Column:
 
 def base_name(c) -> Column:
     """The last path component of a file path or name."""
-    return F.regexp_extract(_col(c), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(c), r"([^/]*)\z", 1)
 
 
 def is_monthly_file(c) -> Column:

@@ -25,7 +25,7 @@ def title_case(c) -> Column:
 
 def squeeze_spaces(c) -> Column:
     """Trim white space at both ends and collapse inner runs of spaces to one."""
-    return F.regexp_replace(F.trim(_col(c)), " +", " ")
+    return F.regexp_replace(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), " +", " ")
 
 
 def normalize_street(c) -> Column:

@@ -18,7 +18,7 @@ RUSH_HOURS = (8, 9, 15, 16, 17, 18, 19)
 SENSOR_TIME_FORMATS = ("M/d/yyyy HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
 
 # Clock time written as H:mm or HH:mm, hour 0-23 and minute 00-59.
-CLOCK_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+CLOCK_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -34,7 +34,7 @@ def combine_date_time(date_col="crash_date", time_col="crash_time") -> Column:
     time (``24:00``, ``7:5``, ``noon``) gives NULL.
     """
     d, t = _col(date_col), _col(time_col)
-    valid = t.rlike(CLOCK_TIME_PATTERN) & ~t.contains("\n")
+    valid = t.rlike(CLOCK_TIME_PATTERN)
     hours = F.regexp_extract(t, CLOCK_TIME_PATTERN, 1).cast("int")
     minutes = F.regexp_extract(t, CLOCK_TIME_PATTERN, 2).cast("int")
     at_time = F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hours, minutes, F.lit(0))
@@ -82,8 +82,13 @@ def epoch_to_local(c, zone: str = "America/New_York") -> Column:
 
 
 def hour_start(c) -> Column:
-    """Truncate a timestamp to the start of its hour, keeping its type."""
-    return F.date_trunc("hour", _col(c)).cast("timestamp_ntz")
+    """The start of a wall clock's hour, as TIMESTAMP_NTZ.
+
+    Minutes and seconds are subtracted; ``date_trunc`` would go through the
+    session time zone and move hours that its clock changes skip.
+    """
+    t = _col(c).cast("timestamp_ntz")
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.extract(F.lit("SECOND"), t))
 
 
 def month_start(year_col, month_col) -> Column:

@@ -22,7 +22,10 @@ def fit_gbt(train: DataFrame, features: Sequence[str], label: str, loss: str = "
 
 
 def predict(model: PipelineModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return model.transform(df.fillna(0, subset=list(features))).drop("_features")
+    """``df`` with the column ``prediction``; NULL features are read as 0 but returned as they were."""
+    kept = {f"_given_{f}": F.col(f) for f in features}
+    scored = model.transform(df.withColumns(kept).fillna(0, subset=list(features)))
+    return scored.withColumns({f: F.col(f"_given_{f}") for f in features}).drop("_features", *kept)
 
 
 def mean_absolute_error(df: DataFrame, label: str, prediction: Column) -> float | None:

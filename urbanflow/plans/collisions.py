@@ -199,6 +199,8 @@ def earliest_collisions(collisions: DataFrame, n: int = DOWNLOAD_LIMIT) -> DataF
     the running count passes ``n`` is found, and rows are selected by a
     filter; only the boundary date's rows are ordered by id and cut.
     """
+    if n <= 0:
+        return collisions.limit(0)
     per_date = collisions.groupBy("crash_date").agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy(F.asc_nulls_last("crash_date")).rowsBetween(Window.unboundedPreceding, 0)
     cum = per_date.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import SENSOR_TIME_FORMATS, parse_timestamp
+from ..sources.sinks import append_partitioned
 from ..sources.tables import read_table
 from .weather import ntz
 
@@ -104,25 +105,31 @@ def first_landing_date(readings: DataFrame) -> dt.date:
 
 # ---------------------------------------------------------------- jobs over a data folder
 
-def _readings(spark: SparkSession, data_dir: str):
+def _readings(spark: SparkSession, data_dir: str, as_of: dt.date | None):
+    """The raw readings and the run date, by default the day the first snapshot landed."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    return readings, first_landing_date(readings)
+    return readings, as_of or first_landing_date(readings)
 
 
-def run_clean_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sensors(*_readings(spark, data_dir))
+def run_clean_sensors(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return clean_sensors(*_readings(spark, data_dir, as_of))
 
 
-def run_sensor_speed_by_borough_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_speed_by_borough_hour(*_readings(spark, data_dir))
+def append_clean_sensors(spark: SparkSession, data_dir: str, output_path: str, as_of: dt.date) -> None:
+    """Entry point: clean the readings of one run and append them to Parquet partitioned by borough."""
+    append_partitioned(run_clean_sensors(spark, data_dir, as_of), output_path, "Borough")
 
 
-def run_slowest_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slowest_links(*_readings(spark, data_dir))
+def run_sensor_speed_by_borough_hour(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return sensor_speed_by_borough_hour(*_readings(spark, data_dir, as_of))
 
 
-def run_stale_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stale_sensor_report(*_readings(spark, data_dir))
+def run_slowest_links(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return slowest_links(*_readings(spark, data_dir, as_of))
+
+
+def run_stale_sensor_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return stale_sensor_report(*_readings(spark, data_dir, as_of))
 
 
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests

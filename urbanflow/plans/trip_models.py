@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.periods import file_year
@@ -76,8 +76,8 @@ def tip_prediction(trips: DataFrame, train_years=(2017, 2019), test_year: int =
 
 # ---------------------------------------------------------------- hourly demand
 
-DEMAND_FEATURES = ("hour_of_day", "day_of_week", "month", "lag_day", "lag_week", "temp", "prcp", "wspd",
-                   "borough_code")
+DEMAND_FEATURES = ("hour_of_day", "day_of_week", "month", "lag_day", "lag_week", "recent_weeks", "recent_level", "temp",
+                   "prcp", "wspd")
 
 
 def hourly_borough_demand(trips: DataFrame, zones: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -103,28 +103,29 @@ def hourly_borough_demand(trips: DataFrame, zones: DataFrame, start: dt.datetime
 def hourly_demand_forecast(trips: DataFrame, zones: DataFrame, hourly_weather: DataFrame,
                            train_end: dt.datetime = dt.datetime(2019, 7, 1),
                            start: dt.datetime = dt.datetime(2017, 1, 1),
-                           end: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
+                           end: dt.datetime = dt.datetime(2021, 1, 1)) -> DataFrame:
     """Forecast of hourly pickups per borough and its error against a seasonal naive forecast.
 
     Features: hour of day, day of week, month, the count a day and a week
-    earlier (self-joins on shifted hours) and the hour's weather.  Trained on
-    hours before ``train_end``, tested on the hours after.  One row per
-    borough: test hours, actual pickups, the model's mean absolute error and
-    that of repeating the same hour of the previous week.
+    earlier, the mean of this hour over the last four weeks, the borough's
+    mean over the last week (its current level) and the hour's weather.
+    Trained on hours before ``train_end``, tested on the hours after.  One row
+    per borough: test hours, actual pickups, the model's mean absolute error
+    and that of repeating the same hour of the previous week.
     """
     demand = hourly_borough_demand(trips, zones, start, end)
-    lag = lambda hours, name: demand.select(
-        "borough", (F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(hours))).alias("hour"),
-        F.col("pickups").alias(name))
+    # One row per hour: a borough's history is a few ten thousand rows, whatever the number of trips.
+    history = Window.partitionBy("borough").orderBy("hour")
+    weeks = [F.lag("pickups", 168 * n).over(history) for n in range(1, 5)]
     weather = (hourly_weather.groupBy(hour_start(utc_to_local("time")).alias("hour"))
                .agg(F.avg("temp").alias("temp"), F.avg("prcp").alias("prcp"), F.avg("wspd").alias("wspd")))
-    feats = (demand.join(lag(24, "lag_day"), ["borough", "hour"], "left")
-             .join(lag(168, "lag_week"), ["borough", "hour"], "left")
+    feats = (demand.withColumns({"lag_day": F.lag("pickups", 24).over(history), "lag_week": weeks[0],
+                                 "recent_weeks": (weeks[0] + weeks[1] + weeks[2] + weeks[3]) / 4,
+                                 "recent_level": F.avg("pickups").over(history.rowsBetween(-168, -1))})
+             .where(F.col("recent_weeks").isNotNull())
              .join(weather, "hour", "left")
-             .where(F.col("lag_week").isNotNull())
              .withColumns({"hour_of_day": F.hour("hour"), "day_of_week": F.dayofweek("hour"),
-                           "month": F.month("hour"), "borough_code": F.xxhash64("borough") % 1000,
-                           "pickups": F.col("pickups").cast("double")}))
+                           "month": F.month("hour"), "pickups": F.col("pickups").cast("double")}))
     train = feats.where(F.col("hour") < ntz(train_end))
     test = feats.where(F.col("hour") >= ntz(train_end))
     model = fit_gbt(train, DEMAND_FEATURES, "pickups", loss="squared", max_iter=30)

@@ -270,8 +270,10 @@ def load_trips_job(spark: SparkSession, start_year: int | None, end_year: int |
     rewrites the same months with the same rows.  Returns the written
     output read back.
     """
-    write_trip_months(load_trips_from(spark, input_dir, start_year, end_year), output_path)
-    return spark.read.parquet(output_path)
+    rows = load_trips_from(spark, input_dir, start_year, end_year)
+    write_trip_months(rows, output_path)
+    # With the known schema, a range without files reads back as an empty table.
+    return spark.read.schema(rows.schema).parquet(output_path)
 
 
 def rewrite_trip_month(spark: SparkSession, year: int, month: int, input_dir: str, output_path: str) -> DataFrame:
