@@ -59,6 +59,9 @@ QUERIES_WITH_SQL = {
     "sensor_speed_by_borough_hour": (sensors.run_sensor_speed_by_borough_hour, sensors.SENSOR_SPEED_BY_BOROUGH_HOUR_SQL),
     "slowest_links": (sensors.run_slowest_links, sensors.SLOWEST_LINKS_SQL),
     "stale_sensor_report": (sensors.run_stale_sensor_report, sensors.STALE_SENSOR_REPORT_SQL),
+    "sensor_freshness_by_file": (sensors.run_sensor_freshness_by_file, sensors.SENSOR_FRESHNESS_BY_FILE_SQL),
+    "sensor_speed_by_weather": (sensors.run_sensor_speed_by_weather, sensors.SENSOR_SPEED_BY_WEATHER_SQL),
+    "quarantine_trips": (outputs.run_quarantine_trips, outputs.QUARANTINE_TRIPS_SQL),
     "table_row_counts": (audits.run_table_row_counts, audits.TABLE_ROW_COUNTS_SQL),
     "time_extents": (audits.run_time_extents, audits.TIME_EXTENTS_SQL),
     "trip_file_periods": (trip_files.run_trip_file_periods, trip_files.TRIP_FILE_PERIODS_SQL),

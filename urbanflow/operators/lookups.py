@@ -28,6 +28,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def row_hash(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; which columns are NULL counts, so values that swap places with a NULL differ."""
+    values = [F.col(c) for c in columns]
+    nulls = F.concat(*[v.isNull().cast("string") for v in values])
+    return [F.xxhash64(nulls, *values).alias("_hash_a"), F.xxhash64(F.lit(1), *reversed(values), nulls).alias("_hash_b")]
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
     """One row per key; the row with the highest ``order`` wins, NULL values included.
 

@@ -12,10 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import normalize_label, normalize_street, title_case
 from ..functions.times import RUSH_HOURS, combine_date_time, format_date, rush_hour_flag
-from ..operators.lookups import lookup_column, sized_dimension
+from ..operators.lookups import lookup_column, row_hash, sized_dimension
+from ..sources.feeds import read_json_records
+from ..sources.schemas import COLLISIONS_SCHEMA
 from ..sources.tables import read_table
 from .trips import BUILD_ZIP_BOROUGHS_SQL, UNKNOWN, build_zip_boroughs
 
@@ -153,10 +156,11 @@ def collision_zip_borough_mismatch(collisions: DataFrame, zip_counties: DataFram
 def duplicate_collisions(collisions: DataFrame) -> DataFrame:
     """Collision ids held by several rows, and whether all those rows are identical.
 
-    Identical rows are folded first (partial aggregation), so a hot id with
-    many exact copies costs one partial row per task.
+    Identical rows, told by a 128-bit hash, are folded first (partial
+    aggregation), so a hot id with many exact copies costs one partial row per
+    task and only ids and hashes are shuffled.
     """
-    variants = collisions.groupBy(*collisions.columns).agg(F.count(F.lit(1)).alias("n"))
+    variants = collisions.groupBy("collision_id", *row_hash(collisions.columns)).agg(F.count(F.lit(1)).alias("n"))
     return (variants.groupBy("collision_id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
             .where(F.col("copies") > 1)
             .select("collision_id", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical")))
@@ -216,6 +220,16 @@ def earliest_collisions(collisions: DataFrame, n: int = DOWNLOAD_LIMIT) -> DataF
     return whole.unionByName(at_cut.orderBy("collision_id").limit(n - before))
 
 
+def load_collisions_json(spark: SparkSession, path: str) -> DataFrame:
+    """Collision records from files that each hold one JSON array of objects, typed like the collision table.
+
+    Every value is text in the files; a missing field is NULL.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in COLLISIONS_SCHEMA])
+    rows = read_json_records(spark, path, text)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COLLISIONS_SCHEMA])
+
+
 def sample_collisions(collisions: DataFrame, n: int = 1000) -> DataFrame:
     """The first ``n`` rows in no particular order, for a quick look."""
     return collisions.limit(n)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import SENSOR_TIME_FORMATS, parse_timestamp
 from ..sources.sinks import append_partitioned
 from ..sources.tables import read_table
-from .weather import ntz
+from .weather import CLEAN_BOROUGH_WEATHER_SQL, clean_borough_weather, ntz
 
 # Feed columns the cleaned readings do not keep.
 DROPPED_FEED_COLUMNS = ("Status", "linkId", "Transcom_id", "Owner", "EncodedPolyLine", "EncodedPolyLineLvls")
@@ -97,6 +97,39 @@ def stale_sensor_report(readings: DataFrame, as_of: dt.date, formats: Sequence[s
                  F.countDistinct(F.when(t < ntz(BROKEN_BEFORE), F.col("Id"))).alias("broken_links")))
 
 
+def sensor_freshness_by_file(readings: DataFrame, formats: Sequence[str] = SENSOR_TIME_FORMATS) -> DataFrame:
+    """Readings that were fresh on the day their own file landed, typed, with ``file_name`` and ``landed_at``.
+
+    A whole history is cleaned as it was when each file came in, so files that land later never change it.
+    """
+    cutoff = F.date_sub(F.to_date("landed_at"), 1).cast("timestamp_ntz")
+    return typed_readings(readings, formats).where(F.col("DataAsOf") > cutoff).select("file_name", "landed_at", *CLEAN_SENSOR_COLUMNS)
+
+
+def sensor_speed_by_weather(readings: DataFrame, polls: DataFrame, max_age_hours: int = 6) -> DataFrame:
+    """Readings, links and mean speed under each weather condition.
+
+    Every fresh reading with a speed takes the condition of its borough's
+    latest weather observation, if that is at most ``max_age_hours`` old.  An
+    observation holds until the next one; it is laid out by the hours in
+    which it holds, so readings find it by borough and hour and no borough's
+    readings are put in order.
+    """
+    fresh = sensor_freshness_by_file(readings).where(F.col("Speed").isNotNull())
+    hour_no = lambda t: F.timestamp_diff("HOUR", ntz(BROKEN_BEFORE), t)
+    following = Window.partitionBy("Location").orderBy("Time")
+    age = F.make_dt_interval(F.lit(0), F.lit(max_age_hours))
+    observed = (clean_borough_weather(polls).where("Location is not null and Time is not null")
+                .groupBy("Location", "Time").agg(F.min("Main").alias("condition"))
+                .withColumn("next", F.lead("Time").over(following)).withColumn("until", F.least("next", F.col("Time") + age))
+                .withColumn("hour", F.explode(F.sequence(hour_no(F.col("Time")), hour_no(F.col("until"))))))
+    t = F.col("DataAsOf")
+    holds = ((F.col("Borough") == F.col("Location")) & (hour_no(t) == F.col("hour")) & (t >= F.col("Time"))
+             & (t <= F.col("Time") + age) & (F.col("next").isNull() | (t < F.col("next"))))
+    return (fresh.join(observed, holds, "left").groupBy("condition", "Id").agg(F.count(F.lit(1)).alias("n"), F.sum("Speed").alias("total"))
+            .groupBy("condition").agg(F.sum("n").alias("readings"), F.count("Id").alias("links"), (F.sum("total") / F.sum("n")).alias("avg_speed")))
+
+
 def first_landing_date(readings: DataFrame) -> dt.date:
     """The day the first snapshot landed (today when nothing has landed)."""
     first = readings.agg(F.min("landed_at")).first()[0]
@@ -128,6 +161,14 @@ def run_slowest_links(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return slowest_links(*_readings(spark, data_dir, as_of))
 
 
+def run_sensor_freshness_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_freshness_by_file(read_table(spark, data_dir, "sensor_readings"))
+
+
+def run_sensor_speed_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_speed_by_weather(read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "weather_polls"))
+
+
 def run_stale_sensor_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return stale_sensor_report(*_readings(spark, data_dir, as_of))
 
@@ -156,3 +197,14 @@ STALE_SENSOR_REPORT_SQL = f"""WITH t AS ({_TYPED_SENSORS_SQL})
 SELECT Borough, count(*) AS readings, count_if(DataAsOf > {_CUTOFF_SQL}) AS fresh,
   count_if(DataAsOf IS NOT NULL AND NOT (DataAsOf > {_CUTOFF_SQL})) AS stale, count_if(DataAsOf IS NULL) AS unreadable,
   count(DISTINCT CASE WHEN DataAsOf < TIMESTAMP '2000-01-01 00:00:00' THEN Id END) AS broken_links FROM t GROUP BY 1"""
+
+_FRESH_BY_FILE_SQL = _TYPED_SENSORS_SQL.replace("linkPoints, Borough, linkName FROM", "linkPoints, Borough, linkName, file_name, landed_at FROM")
+
+SENSOR_FRESHNESS_BY_FILE_SQL = f"""SELECT file_name, landed_at, Id, Speed, TravelTime, DataAsOf, linkPoints, Borough, linkName
+FROM ({_FRESH_BY_FILE_SQL}) WHERE DataAsOf > CAST(CAST(landed_at AS DATE) - INTERVAL 1 DAY AS TIMESTAMP)"""
+
+SENSOR_SPEED_BY_WEATHER_SQL = f"""WITH w AS (SELECT Location, Time, min(Main) AS Main FROM ({CLEAN_BOROUGH_WEATHER_SQL}) GROUP BY ALL),
+r AS (SELECT row_number() OVER () AS i, Id, Speed, Borough, DataAsOf FROM ({SENSOR_FRESHNESS_BY_FILE_SQL}) WHERE Speed IS NOT NULL),
+j AS (SELECT r.Id, r.Speed, w.Main FROM r LEFT JOIN w ON w.Location = r.Borough AND w.Time <= r.DataAsOf AND w.Time >= r.DataAsOf - INTERVAL 6 HOUR
+  QUALIFY row_number() OVER (PARTITION BY r.i ORDER BY w.Time DESC NULLS LAST) = 1)
+SELECT Main AS condition, count(*) AS readings, count(DISTINCT Id) AS links, avg(Speed) AS avg_speed FROM j GROUP BY 1"""

@@ -15,7 +15,7 @@ from ..functions.codes import PAYMENT_LABELS, RATE_LABELS, decode_payment, decod
 from ..functions.periods import file_month, file_year
 from ..functions.times import RUSH_HOURS, month_start, rush_hour_flag
 from ..functions.units import money_total
-from ..operators.lookups import lookup_column, sized_dimension
+from ..operators.lookups import lookup_column, row_hash, sized_dimension
 from ..sources.tables import read_table
 from .trips import (LOAD_TRIPS_SQL, UNKNOWN, ZONE_BOROUGHS_SQL, drop_repeated_headers, file_period_sql,
                     label_case_sql, load_trips_from, zone_boroughs)
@@ -210,11 +210,12 @@ def trip_quality_audit(zone_trips: DataFrame, coord_trips: DataFrame) -> DataFra
 def duplicate_trip_rows(zone_trips: DataFrame, coord_trips: DataFrame) -> DataFrame:
     """Per trip file: rows, distinct rows (all columns, NULL equal to NULL) and extra copies.
 
-    Copies are found by grouping on the whole row; a file's rows spread over
-    many groups, so no file is gathered in one task.
+    Copies are found by a 128-bit hash of the whole row, so only hashes are
+    shuffled; a file's rows spread over many groups, so no file is gathered
+    in one task.
     """
     def per_file(df: DataFrame) -> DataFrame:
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        copies = df.groupBy("source_file", *row_hash(df.columns)).agg(F.count(F.lit(1)).alias("n"))
         return copies.groupBy("source_file").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return (per_file(zone_trips).unionByName(per_file(coord_trips))
             .withColumn("extra_copies", F.col("rows") - F.col("distinct_rows")))
@@ -239,7 +240,8 @@ def run_tip_rate_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_trips_by_borough(load_trips_from(spark, data_dir))
+    # Only the pickup borough is counted, so drop-off points are not looked up.
+    return monthly_trips_by_borough(load_trips_from(spark, data_dir, ends=("pickup",)))
 
 
 def run_payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ scan -> project -> broadcast joins -> partitioned write, one stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,28 +114,32 @@ def zip_index(centroids: DataFrame, radius_miles: float = DEFAULT_RADIUS_MILES)
     return NearestIndex(centroids, "zip", "lat", "lon", radius_miles=radius_miles)
 
 
-def geocode_trip_ends(trips: DataFrame, centroids: DataFrame,
-                      radius_miles: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+# Trip ends with the column that holds each end's place in cleaned trips.
+TRIP_ENDS = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
+
+
+def geocode_trip_ends(trips: DataFrame, centroids: DataFrame, radius_miles: float = DEFAULT_RADIUS_MILES,
+                      ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
     """Add ``pickup_zip`` and ``dropoff_zip`` (0 when no ZIP centre lies within the radius)."""
     return geocode_points(trips, zip_index(centroids, radius_miles),
-                          {"pickup_zip": ("pickup_latitude", "pickup_longitude"),
-                           "dropoff_zip": ("dropoff_latitude", "dropoff_longitude")})
+                          {f"{end}_zip": (f"{end}_latitude", f"{end}_longitude") for end in ends})
 
 
 def clean_trips_coords(trips: DataFrame, centroids: DataFrame, zip_counties: DataFrame, zip_boroughs: DataFrame,
-                       radius_miles: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+                       radius_miles: float = DEFAULT_RADIUS_MILES, ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
     """Coordinate-layout trips with both ends reverse-geocoded to a borough.
 
     The four coordinates are dropped and ``PULocationID``/``DOLocationID``
     (borough names) are appended last; ZIP 0, a ZIP without a borough or a
-    NULL borough gives ``Unknown``.  Codes are decoded as for zone trips.
+    NULL borough gives ``Unknown``.  Codes are decoded as for zone trips.  An
+    end that is not among ``ends`` is not looked up and has a NULL place.
     """
-    geo = geocode_trip_ends(trips, centroids, radius_miles)
+    geo = geocode_trip_ends(trips, centroids, radius_miles, ends)
     dim = sized_dimension(build_zip_boroughs(zip_counties, zip_boroughs), "zip", "borough")
-    geo = lookup_column(geo, "pickup_zip", None, "zip", "borough", out="PULocationID",
-                        on_miss="default", default=UNKNOWN, checked_table=dim)
-    geo = lookup_column(geo, "dropoff_zip", None, "zip", "borough", out="DOLocationID",
-                        on_miss="default", default=UNKNOWN, checked_table=dim)
+    for end, place in TRIP_ENDS.items():
+        geo = (lookup_column(geo, f"{end}_zip", None, "zip", "borough", out=place, on_miss="default", default=UNKNOWN,
+                             checked_table=dim)
+               if end in ends else geo.withColumn(place, F.lit(None).cast("string")))
     geo = geo.drop(*COORDINATE_COLUMNS, "pickup_zip", "dropoff_zip", "pickup_zip_miles", "dropoff_zip_miles")
     return decode_trip_codes(geo)
 
@@ -167,7 +173,8 @@ def with_file_period(trips: DataFrame, source_col: str = "source_file") -> DataF
 
 def load_trips(zone_trips: DataFrame, coord_trips: DataFrame, zones: DataFrame, centroids: DataFrame,
                zip_counties: DataFrame, zip_boroughs: DataFrame, start_year: int | None = None,
-               end_year: int | None = None, radius_miles: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+               end_year: int | None = None, radius_miles: float = DEFAULT_RADIUS_MILES,
+               ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
     """Cleaned trips of both layouts in zone-layout order, tagged with their file's year and month.
 
     Repeated header rows are dropped; every other ride row is kept, repeats
@@ -189,7 +196,7 @@ def load_trips(zone_trips: DataFrame, coord_trips: DataFrame, zones: DataFrame,
     columns = [*CLEAN_TRIP_COLUMNS, "year", "month"]
     zoned = clean_trips_zones(in_range(zone_trips), zones).select(*columns)
     located = clean_trips_coords(in_range(coord_trips), centroids, zip_counties, zip_boroughs,
-                                 radius_miles).select(*columns)
+                                 radius_miles, ends).select(*columns)
     return zoned.unionByName(located)
 
 
@@ -213,6 +220,31 @@ def month_file_name(year: int, month: int) -> str:
     return f"taxi_data_{month:02d}-{year:04d}.csv"
 
 
+# What is wrong with a trip, in the order in which problems are listed, as SQL conditions.
+TRIP_PROBLEMS = {
+    "null_pickup": "tpep_pickup_datetime IS NULL",
+    "dropoff_before_pickup": "tpep_dropoff_datetime < tpep_pickup_datetime",
+    "over_24h": "tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 24 HOURS",
+    "zero_distance": "coalesce(NOT trip_distance > 0, true)",
+    "negative_fare": "fare_amount < 0",
+}
+
+
+def trip_problems(trips: DataFrame) -> DataFrame:
+    """Distinct trips with ``problems``, the rules that each breaks, joined by commas (empty text if none)."""
+    broken = F.concat_ws(",", *[F.when(F.expr(rule), name) for name, rule in TRIP_PROBLEMS.items()])
+    return trips.dropDuplicates().withColumn("problems", broken)
+
+
+def quarantine_trips(trips: DataFrame, usable_path: str, quarantine_path: str) -> DataFrame:
+    """Write usable and broken trips to separate Parquet outputs; returns both read back."""
+    marked = trip_problems(trips)
+    marked.where("problems = ''").write.mode("overwrite").parquet(usable_path)
+    marked.where("problems != ''").write.mode("overwrite").parquet(quarantine_path)
+    read = trips.sparkSession.read
+    return read.parquet(usable_path).unionByName(read.parquet(quarantine_path))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _lookups(spark: SparkSession, data_dir: str):
@@ -256,10 +288,10 @@ def run_trips_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_trips_from(spark: SparkSession, data_dir: str, start_year: int | None = None,
-                    end_year: int | None = None) -> DataFrame:
+                    end_year: int | None = None, ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
     zones, centroids, counties, boroughs = _lookups(spark, data_dir)
     return load_trips(read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "taxi_trips_coords"),
-                      zones, centroids, counties, boroughs, start_year, end_year)
+                      zones, centroids, counties, boroughs, start_year, end_year, ends=ends)
 
 
 def load_trips_job(spark: SparkSession, start_year: int | None, end_year: int | None, input_dir: str,
