@@ -22,6 +22,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,20 @@ CACHED_WORDS = 400_000
 EDGES = " \t\n\r\x0b\x0c.,;:!?()[]\"'*#$%&|<>"
 
 
-def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed affixes, n-grams and lexicon entry of a word in lower case."""
+class FeatureNumbers(dict):
+    """Hashed number of each feature name, remembered: words share their affixes and letter n-grams."""
+
+    def __missing__(self, name: str) -> int:
+        self[name] = number = zlib.crc32(name.encode()) % FEATURES
+        return number
+
+
+def word_features(word: str, lexicon: dict[str, int], numbers: FeatureNumbers) -> list[int]:
+    """Letter n-grams, affixes and, last, the lexicon entry of a word in lower case."""
     marked = f"^{word}$"
-    grams = [marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
-    names = [*grams, f"p{word[:4]}", f"s{word[-4:]}", f"w{word}", f"l{lexicon.get(word, '')}"]
-    return [zlib.crc32(n.encode()) % FEATURES for n in names]
+    found = [numbers[marked[i:i + 3]] for i in range(len(marked) - 2)]
+    found += (numbers["p" + word[:4]], numbers["s" + word[-4:]], numbers[f"l{lexicon.get(word, '')}"])
+    return found
 
 
 def _normal(x: np.ndarray) -> np.ndarray:
@@ -102,22 +111,26 @@ class LanguageModel:
     begin: np.ndarray
     lexicon: dict[str, int]
     rows: dict[bytes, int] = field(default_factory=dict)
+    plain_rows: dict[str, int] = field(default_factory=dict)
     emit: list[np.ndarray] = field(default_factory=list)
+    numbers: FeatureNumbers = field(default_factory=FeatureNumbers)
 
     def emissions(self, words: list[bytes]) -> np.ndarray:
         """Weight per label of each word; words without letters say nothing and have a zero in the last column."""
         if len(self.rows) > CACHED_WORDS:
-            self.rows, self.emit = {}, []
+            self.rows, self.plain_rows, self.emit, self.numbers = {}, {}, [], FeatureNumbers()
         new = [w for w in dict.fromkeys(words) if w not in self.rows]
-        if new:
-            plain = [w.decode("utf-8", "replace").lower().strip(EDGES) for w in new]
-            lettered = np.array([any(map(str.isalpha, w)) for w in plain])
-            features = [word_features(w, self.lexicon) for w in plain]
+        plain = [w.decode("utf-8", "replace").lower().strip(EDGES) for w in new]
+        forms = [w for w in dict.fromkeys(plain) if w not in self.plain_rows]
+        if forms:
+            lettered = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in forms])
+            features = [word_features(w, self.lexicon, self.numbers) for w in forms]
             sizes = np.array([len(f) for f in features])
-            score = np.add.reduceat(self.weights[np.fromiter((x for f in features for x in f), dtype=np.int64, count=sizes.sum())], np.cumsum(sizes) - sizes, axis=0)
+            score = np.add.reduceat(self.weights[np.array(list(chain.from_iterable(features)))], np.cumsum(sizes) - sizes, axis=0)
             score = np.where(lettered[:, None], np.exp(np.clip(score - score.max(axis=1, keepdims=True), -30, 0)), 1.0)
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            self.plain_rows.update(zip(forms, range(len(self.plain_rows), len(self.plain_rows) + len(forms))))
             self.emit.append(np.column_stack([score, lettered]))
+        self.rows.update(zip(new, map(self.plain_rows.__getitem__, plain)))
         if len(self.emit) > 1:
             self.emit = [np.concatenate(self.emit)]
         return self.emit[0][np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))]
@@ -167,15 +180,15 @@ def fit_language_model(sample: dict[str, list[bytes]], seed: int = 3) -> Languag
             uses[word][label] = n / len(words)
     model.lexicon = {w: int(u.argmax()) for w, u in uses.items() if u.max() > 0.8 * u.sum() and u.max() * min(map(len, texts)) >= 5}
     known = {w: i for i, w in enumerate(uses)}
-    # Every other use leaves out the lexicon and the whole word, so that unseen words are learned from their parts.
-    features = [word_features(w, model.lexicon) for w in known]
+    # Every other use leaves out the lexicon, so that unseen words are learned from their parts.
+    features = [word_features(w, model.lexicon, model.numbers) for w in known]
     width = max(map(len, features))
     table = np.full((len(features), width), FEATURES)
     for i, f in enumerate(features):
         table[i, :len(f)] = f
     parts = table.copy()
     for i, f in enumerate(features):
-        parts[i, len(f) - 2:len(f)] = FEATURES
+        parts[i, len(f) - 1] = FEATURES
     half = SEQUENCE // 2
     pieces = [(label, np.array([known[w] for w in words[at:at + half]])) for label, words in enumerate(texts) for at in range(0, len(words) - half + 1, half)]
     if not pieces:
