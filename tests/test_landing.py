@@ -12,6 +12,7 @@ from urbanflow.plans.collisions import earliest_collisions
 from urbanflow.plans.outputs import export_trips_csv
 from urbanflow.sources.tables import read_table
 from urbanflow.sources.trip_csv import landed_files
+from urbanflow.streaming.sensors import FEED_OPTIONS, stream_clean_sensors
 from urbanflow.streaming.trips import stream_trip_files
 
 
@@ -37,6 +38,26 @@ def test_month_landing_in_two_files_keeps_all_rows(spark, data_root, scratch):
     assert load().exceptAll(loaded).count() == loaded.exceptAll(load()).count() == 0
 
 
+def test_sensor_feed_as_text(spark, data_root, scratch):
+    readings = read_table(spark, f"{data_root}/sf0.001", "sensor_readings")
+    feed = readings.drop("file_name", "landed_at").orderBy("Id", "DataAsOf")
+    write = lambda rows: rows.coalesce(1).write.mode("append").option("sep", "\t").option("header", True).csv(f"{scratch}/feed")
+    as_of = dt.date(2024, 1, 2)
+
+    def load():
+        return stream_clean_sensors(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint", as_of, feed.schema, "csv",
+                                    options=FEED_OPTIONS)
+
+    expected = 0
+    for part in (feed.where("Borough = 'Queens'"), feed.where("Borough != 'Queens'")):
+        write(part)
+        expected += sensors.clean_sensors(part, as_of).count()
+        assert load().count() == load().count() == expected > 0
+    write(feed.withColumnRenamed("Speed", "Velocity"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load()
+
+
 def test_range_without_files_gives_an_empty_table(spark, data_root, scratch):
     assert trips.load_trips_job(spark, 1990, 1991, f"{data_root}/sf0.001", f"{scratch}/none").count() == 0
 

@@ -23,13 +23,20 @@ from ..functions.times import SENSOR_TIME_FORMATS
 from ..plans.sensors import borough_hour_speed, clean_sensors, link_hour_partials
 from .landing import landed_stream, run_until_caught_up
 
+# Reader options for the sensor feed as it is published.
+FEED_OPTIONS = {"sep": "\t"}
+
 
 def stream_clean_sensors(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_dir: str,
                          as_of: dt.date, schema, fmt: str = "parquet",
                          formats: Sequence[str] = SENSOR_TIME_FORMATS,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean every landed snapshot file once into ``output_path``; returns the output read back."""
-    rows = clean_sensors(landed_stream(spark, landing_dir, schema, fmt, max_files_per_trigger), as_of, formats)
+                         max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+    """Clean every landed snapshot file once into ``output_path``; returns the output read back.
+
+    The feed itself is tab-separated text: ``fmt="csv", options=FEED_OPTIONS``
+    with the ``first_file_schema``; a file with another header stops the run.
+    """
+    rows = clean_sensors(landed_stream(spark, landing_dir, schema, fmt, max_files_per_trigger, options), as_of, formats)
     query = (rows.writeStream.format("parquet").partitionBy("Borough").outputMode("append")
              .option("checkpointLocation", checkpoint_dir).option("path", output_path)
              .trigger(availableNow=True).start())
@@ -41,10 +48,10 @@ def stream_clean_sensors(spark: SparkSession, landing_dir: str, output_path: str
 def stream_sensor_speed(spark: SparkSession, landing_dir: str, state_path: str, checkpoint_dir: str,
                         as_of: dt.date, schema, fmt: str = "parquet",
                         formats: Sequence[str] = SENSOR_TIME_FORMATS,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Keep per-borough, per-hour speed statistics current as files land; returns the statistics."""
     partials = link_hour_partials(clean_sensors(landed_stream(spark, landing_dir, schema, fmt,
-                                                              max_files_per_trigger), as_of, formats))
+                                                              max_files_per_trigger, options), as_of, formats))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over the whole state; rewriting it is idempotent on replay.
