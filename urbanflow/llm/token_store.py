@@ -60,6 +60,7 @@ class WordTokens(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[bytes, bytes] = {}
         samples = ["the", "Nation", "straße", "Éléphants", "año", "don"]
         self.direct = tokenizer.model is not None and all(
             self._by_model(w) == self._in_full(w) and self._by_model(w) + self._in_full(",") == self._in_full(w + ",") for w in samples)
@@ -68,23 +69,31 @@ class WordTokens(dict):
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _by_model(self, word: str) -> bytes:
-        letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        letters = word.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
         return _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        stem = text[:-1] if text[-1] in ".," else text
-        if not (self.direct and stem.isalpha() and max(stem) < "\u0130"):
-            ids = self._in_full(text)
-        elif len(stem) < len(text):
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._by_model(text)
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode("utf-8", "replace")
+            stem = text[:-1] if text[-1] in ".," else text
+            if not (self.direct and stem.isalpha() and max(stem) < "\u0130"):
+                ids = self._in_full(text)
+            elif len(stem) < len(text):
+                ids = self[word[:-1]] + self[word[-1:]]
+            elif (lower := word.lower()) != word:
+                ids = self[lower]
+            else:
+                ids = self._by_model(text)
         self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS // 2:
+            # Words in use move over from the older half when they are next asked for; the others are forgotten.
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
