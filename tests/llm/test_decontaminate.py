@@ -40,6 +40,21 @@ def test_recall_and_clean_documents(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(leaks + clean))) - {d for d, _ in found}
 
 
+def test_recall_on_long_items():
+    generator = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    text = lambda n: generator.choices(vocabulary, k=n)
+    items = [text(n) for n in (400, 1000) for _ in range(40)]
+    leaks = []
+    for item in items:
+        places = set(generator.sample(range(len(item)), len(item) // 5))
+        leaks.append(text(80) + [generator.choice(vocabulary) if i in places else w for i, w in enumerate(item)] + text(80))
+    join = lambda texts: [" ".join(t).encode() for t in texts]
+    found = decontaminate.ItemIndex.build(join(items), 0.2).matches(join(leaks))
+    assert len(found) >= 0.98 * len(items)
+    assert all(d == i and n <= len(items[i]) // 5 for d, i, n in found)
+
+
 def test_part_edits_against_plain_distance():
     generator = random.Random(1)
     for _ in range(50):

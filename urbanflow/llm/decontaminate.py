@@ -1,16 +1,19 @@
 """Finding benchmark items in training documents, copied with up to a fifth of their words edited.
 
-A document is searched with windows as long as each item.  The CGK random
-walk embeds windows and items so that a small edit distance becomes a small
-Hamming distance: it reads a text word by word, and after each step a random
+Items are searched in pieces of at most ``PIECE_WORDS`` words, because random
+walks over longer texts drift apart.  That loses nothing: if at most a share of
+an item's words is edited, the same holds for one of its pieces at least.  A
+document is searched with windows as long as each piece.  The CGK random walk
+embeds windows and pieces so that a small edit distance becomes a small Hamming
+distance: it reads a text word by word, and after each step a random
 bit of the step and the word decides whether it moves on.  A window becomes a
 candidate when, in one of several repetitions, all of a few sampled places of
 the embedded texts agree.  Candidates are verified by the exact edit distance
-between the item and any part of the text around the window.
+between the whole item and any part of the text around the window.
 
-Only windows that have some words in a row in common with the item are
-embedded.  That loses nothing: k edits cut an item of n words into at most
-k + 1 pieces, so one piece of at least (n - k) / (k + 1) words is unchanged.
+Only windows that have some words in a row in common with the piece are
+embedded.  That loses nothing: k edits cut a piece of n words into at most
+k + 1 runs, so one run of at least (n - k) / (k + 1) words is unchanged.
 
 Words are compared without punctuation and with A-Z in lower case.  NULL and
 empty texts match nothing, nor do items without words.  Items are held in
@@ -37,7 +40,10 @@ from urbanflow.sources.tables import read_table
 MAX_EDIT_SHARE = 0.2
 REPETITIONS, SAMPLED_PLACES = 24, 3
 ITEMS_PER_BLOCK = 20_000
+PIECE_WORDS = 40
 PAIRS_AT_ONCE = 20_000
+# Cells (pairs times words of a region) of the exact comparison that are held at a time.
+CELLS_AT_ONCE = 2_000_000
 PUNCTUATION = b"".join(bytes([b]) for b in range(33, 127) if not chr(b).isalnum())
 TO_SPACES = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,35 +94,41 @@ def part_edits(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> n
 
 @dataclass
 class ItemIndex:
-    """The words of a block of items, and for items with unchanged pieces of each size where their pieces occur."""
+    """The words of a block of items, their pieces, and for pieces with unchanged runs of each size where their runs occur."""
 
     vocabulary: dict[bytes, int]
     words: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     edits: np.ndarray
-    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    piece_items: np.ndarray
+    piece_offsets: np.ndarray
+    piece_lengths: np.ndarray
+    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, texts: list[bytes], max_edit_share: float) -> ItemIndex:
         vocabulary: dict[bytes, int] = {}
         ids = [[vocabulary.setdefault(w, len(vocabulary) + 1) for w in plain_words(t)] for t in texts]
         lengths = np.array([len(i) for i in ids], dtype=np.int64)
-        edits = np.floor(lengths * max_edit_share + 1e-9).astype(np.int64)
+        allowed = lambda n: np.floor(n * max_edit_share + 1e-9).astype(np.int64)
         words = np.array([w for i in ids for w in i] + [0], dtype=np.int64)
-        found = defaultdict(list)
+        pieces, found = [], defaultdict(list)
         for item, own in enumerate(ids):
-            if own:
-                size = -(-(len(own) - int(edits[item])) // (int(edits[item]) + 1))
-                found[size] += [(h, item, at) for at, h in enumerate(row_hashes(np.array(own), size).tolist())]
-        pieces = {size: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
-                  for size, rows in found.items()}
-        return cls(vocabulary, words, np.cumsum(lengths) - lengths, lengths, edits, pieces)
+            count = -(-len(own) // PIECE_WORDS)
+            for first, last in ((len(own) * i // count, len(own) * (i + 1) // count) for i in range(count)):
+                edits = int(allowed(np.int64(last - first)))
+                size = -(-(last - first - edits) // (edits + 1))
+                found[size] += [(h, len(pieces), at) for at, h in enumerate(row_hashes(np.array(own[first:last]), size).tolist())]
+                pieces.append((item, first, last - first))
+        runs = {size: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
+                for size, rows in found.items()}
+        return cls(vocabulary, words, np.cumsum(lengths) - lengths, lengths, allowed(lengths), *np.array(pieces, dtype=np.int64).reshape(-1, 3).T, runs)
 
     def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Window starts, their items and a place inside the document, for all windows that share a piece with an item."""
+        """Window starts, their pieces and a place inside the document, for all windows that share a run with a piece."""
         found = []
-        for size, (hashes, items, offsets) in self.pieces.items():
+        for size, (hashes, pieces, offsets) in self.runs.items():
             known = np.concatenate([[0], np.cumsum(ids > 0)])
             places = np.flatnonzero(known[size:] - known[:-size] == size) if len(ids) >= size else np.zeros(0, dtype=np.int64)
             here = row_hashes(ids, size)[places]
@@ -124,26 +136,26 @@ class ItemIndex:
             count = last - first
             entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             place = np.repeat(places, count)
-            found.append((place - offsets[entry], items[entry], place))
+            found.append((place - offsets[entry], pieces[entry], place))
         if not found:
             return (np.zeros(0, dtype=np.int64),) * 3
-        start, item, place = (np.concatenate(c) for c in zip(*found))
-        _, once = np.unique(start * len(self.lengths) + item, return_index=True)
-        return start[once], item[once], place[once]
+        start, piece, place = (np.concatenate(c) for c in zip(*found))
+        _, once = np.unique(start * len(self.piece_items) + piece, return_index=True)
+        return start[once], piece[once], place[once]
 
-    def candidates(self, ids: np.ndarray, start: np.ndarray, item: np.ndarray, seed: int = 5) -> np.ndarray:
-        """Whether each window agrees with its item at all sampled places of one repetition at least."""
+    def candidates(self, ids: np.ndarray, start: np.ndarray, piece: np.ndarray, seed: int = 5) -> np.ndarray:
+        """Whether each window agrees with its piece at all sampled places of one repetition at least."""
         random = np.random.default_rng(seed)
-        length = self.lengths[item]
+        length, begins = self.piece_lengths[piece], self.starts[self.piece_items] + self.piece_offsets
         steps = int(2 * length.max())
         agreed = np.zeros(len(start), dtype=bool)
         for _ in range(REPETITIONS):
             walk = random.integers(0, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            # Places are sampled where a walk over the item is still reading.
+            # Places are sampled where a walk over the piece is still reading.
             sampled = (random.random((SAMPLED_PLACES, 1)) * 1.8 * length).astype(np.int64)
             left = np.flatnonzero(~agreed)
-            own, used = np.unique(item[left], return_inverse=True)
-            texts = embed(self.words, self.starts[own], self.lengths[own], walk, steps)
+            own, used = np.unique(piece[left], return_inverse=True)
+            texts = embed(self.words, begins[own], self.piece_lengths[own], walk, steps)
             windows = embed(ids, start[left], length[left], walk, steps)
             same = np.ones(len(left), dtype=bool)
             for places in sampled[:, left]:
@@ -162,14 +174,21 @@ class ItemIndex:
             begins.append(filled + margin)
             filled += margin + len(own)
         ids = np.concatenate([*ids, pad])
-        starts, items, places = self.windows(ids)
+        start, piece, place = self.windows(ids)
+        parts = range(0, len(start), PAIRS_AT_ONCE)
+        chosen = np.flatnonzero(np.concatenate([np.zeros(0, dtype=bool), *(self.candidates(ids, start[a:a + PAIRS_AT_ONCE], piece[a:a + PAIRS_AT_ONCE]) for a in parts)]))
+        item = self.piece_items[piece[chosen]]
+        start, place = start[chosen] - self.piece_offsets[piece[chosen]], place[chosen]
+        # Several pieces can lead to the same place of an item; pairs of similar length are compared together.
+        _, once = np.unique(np.stack([self.lengths[item], item, start]), axis=1, return_index=True)
+        starts, items, places = start[once], item[once], place[once]
         best: dict[tuple[int, int], int] = {}
-        for at in range(0, len(starts), PAIRS_AT_ONCE):
-            start, item, place = (x[at:at + PAIRS_AT_ONCE] for x in (starts, items, places))
-            chosen = np.flatnonzero(self.candidates(ids, start, item))
-            if not len(chosen):
-                continue
-            start, item, place = start[chosen], item[chosen], place[chosen]
+        at = 0
+        while at < len(starts):
+            widths = (self.lengths + 2 * self.edits)[items[at:at + PAIRS_AT_ONCE]]
+            count = max(int(np.searchsorted(widths * np.arange(1, len(widths) + 1), CELLS_AT_ONCE, "right")), 1)
+            start, item, place = (x[at:at + count] for x in (starts, items, places))
+            at += count
             length, edits = self.lengths[item], self.edits[item]
             span = np.arange(length.max())
             texts = np.where(span < length[:, None], self.words[np.minimum(self.starts[item][:, None] + span, len(self.words) - 1)], -1)
