@@ -55,6 +55,16 @@ def test_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_sample_of_copies_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_BYTES", 200)
+    generator = random.Random(4)
+    few = [sentence(generator, "aa", 10) for _ in range(5)]
+    rows = [(i, few[i % 5], "aa", None) for i in range(400)] + [(i, f"{i} " + sentence(generator, "bb", 100), "bb", None) for i in range(30)]
+    sample = language_id.training_sample(documents(spark, rows).selectExpr("lang", "cast(text as binary) as text"), 20)
+    assert sample["aa"] == sorted(t.encode()[:200] for t in few)
+    assert len(set(sample["bb"])) == len(sample["bb"]) == 20 and {len(t) for t in sample["bb"]} == {200}
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS + [(30, "123 456 ..."), (31, "é")])).drop("held_out")
     found = language_id.label_documents(docs, F.lit(False)).collect()

@@ -7,8 +7,9 @@ forward-backward algorithm gives each word's probabilities.  So a text that
 changes its language is labelled piece by piece; its own language is the one
 with the largest expected number of words.
 
-The model is fitted on at most ``SAMPLE_ROWS`` labelled texts per language of
-up to ``SAMPLE_BYTES`` bytes, chosen by a checksum of their text.  Half of the
+The model is fitted on at most ``SAMPLE_ROWS`` different labelled texts per
+language, chosen by a checksum of their text; of longer texts the first
+``SAMPLE_BYTES`` bytes are used.  Half of the
 training sequences are spliced from two languages, so that changes occur.
 
 A text without any letter, a NULL text, and every text if there are no
@@ -26,12 +27,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanflow.llm.batches import stable_uniform, text_blocks, text_bytes
-from urbanflow.operators.lookups import broadcast_if_small
+from urbanflow.llm.batches import text_blocks, text_bytes
 from urbanflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -156,12 +156,13 @@ class LanguageModel:
 
 
 def training_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, list[bytes]]:
-    """Up to about ``rows`` texts per label, the same in every run; ``docs`` has text (binary) and lang."""
-    usable = docs.where("lang is not null and text is not null").where(F.octet_length("text") <= SAMPLE_BYTES)
-    share = usable.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))
-    chosen = usable.join(broadcast_if_small(share), "lang").where(stable_uniform("text", seed=29) < F.col("share"))
+    """Up to ``rows`` different texts per label, the same in every run; ``docs`` has text (binary) and lang."""
+    pieces = docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    pieces = pieces.withColumn("hash", F.xxhash64("text", F.lit(29)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = pieces.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= rows).select("lang", "hash")
     sample = defaultdict(list)
-    for r in chosen.select("lang", "text").orderBy("lang", "text").collect():
+    for r in pieces.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "text").collect():
         sample[r["lang"]].append(bytes(r["text"]))
     return sample
 
