@@ -65,10 +65,12 @@ def test_links_of_crowded_fingerprints(spark, monkeypatch, paired):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = with_clashing_columns(documents(spark, [(3, "a b c d"), (2, "A b c d"), (2, "A b c d"), (5, "another text of words"), (None, "a b c d")]))
+    docs = with_clashing_columns(documents(spark, [(3, "a b c d"), (2, "A b c d"), (2, "A b c d"), (5, "another text of words"), (None, "a b c d"),
+                                             (5, "one id but other words"), (None, "no id and no copy either"), (None, "no id and no copy either")]))
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 5]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, "no id and no copy either"), (2, "A b c d"), (5, "another text of words"), (5, "one id but other words")]
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
 
 

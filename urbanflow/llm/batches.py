@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,20 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [v or b"" for v in column.to_pylist()]
 
 
+def filter_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[bytes]], list[bool]]]) -> DataFrame:
+    """The rows of ``docs`` whose text is accepted, each judged on its own, whatever its id.
+
+    Every task calls ``prepare`` once and gives the result its texts, block by block.
+    """
+
+    def accepted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accept = prepare()
+        for block in text_blocks(batches, "text"):
+            yield block.filter(pa.array(accept(text_bytes(block.column("text").cast(pa.binary()))), pa.bool_()))
+
+    return docs.mapInArrow(accepted, docs.schema)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so that a lost executor costs no recomputation."""
     checkpoint_root(df.sparkSession)

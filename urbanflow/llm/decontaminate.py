@@ -23,7 +23,7 @@ memory in blocks of bounded size; every document is compared with all blocks.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from urbanflow.llm.batches import text_blocks, text_bytes
+from urbanflow.llm.batches import filter_texts, text_blocks, text_bytes
 from urbanflow.sources.tables import read_table
 
 MAX_EDIT_SHARE = 0.2
@@ -201,6 +201,19 @@ class ItemIndex:
         return [(d, i, n) for (d, i), n in best.items()]
 
 
+def item_blocks(benchmark: DataFrame) -> Iterator[list]:
+    """The benchmark's items (item_id, text as binary) in lists of bounded length, at least one."""
+    numbered = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
+    total = numbered.count()
+    if total <= ITEMS_PER_BLOCK:
+        yield numbered.collect()
+        return
+    block = F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / ITEMS_PER_BLOCK)
+    numbered = numbered.withColumn("block", block)
+    for b in range(-(-total // ITEMS_PER_BLOCK)):
+        yield numbered.where(F.col("block") == b).drop("block").collect()
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:
     """One row (doc_id, item_id, edits, similarity) per benchmark item found in a document.
 
@@ -229,19 +242,27 @@ def find_items(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MA
         return texts.mapInArrow(find, schema)
 
     pa_item = to_arrow_type(schema["item_id"].dataType)
-    block = F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / ITEMS_PER_BLOCK)
-    numbered = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
-    total = numbered.count()
-    if total <= ITEMS_PER_BLOCK:
-        return search(numbered.collect())
-    numbered = numbered.withColumn("block", block)
-    blocks = range(-(-total // ITEMS_PER_BLOCK))
-    return reduce(DataFrame.unionAll, (search(numbered.where(F.col("block") == b).drop("block").collect()) for b in blocks))
+    return reduce(DataFrame.unionAll, map(search, item_blocks(benchmark)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id all stay."""
-    return docs.join(find_items(docs, benchmark, max_edit_share).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the rows that hold a benchmark item."""
+
+    def without(rest: DataFrame, items: list) -> DataFrame:
+        held = docs.sparkSession.sparkContext.broadcast([bytes(r["text"] or b"") for r in items])
+
+        def prepare() -> Callable[[list[bytes]], list[bool]]:
+            index = ItemIndex.build(held.value, max_edit_share)
+
+            def clean(texts: list[bytes]) -> list[bool]:
+                found = {d for d, _, _ in index.matches(texts)}
+                return [i not in found for i in range(len(texts))]
+
+            return clean
+
+        return filter_texts(rest, prepare)
+
+    return reduce(without, item_blocks(benchmark), docs)
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanflow.llm.batches import text_blocks, text_bytes
+from urbanflow.llm.batches import filter_texts, text_blocks, text_bytes
 from urbanflow.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -147,25 +147,28 @@ def text_measures(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_window_words(words))
 
 
+def judge_text(text: bytes, references: dict, limits: Limits) -> tuple:
+    """The text's measures, whether the simple rules reject it, whether it is kept, and its distances."""
+    measures = text_measures(text)
+    n, repeated = measures[0], measures[4]
+    failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
+    word_distance = class_distance = 0.0
+    if references and n:
+        words = plain_words(text)
+        counter = Counter(words)
+        word_distance, lang = min((js_distance(np.array([*(known := [counter[w] for w in common]), len(words) - sum(known)], dtype=float), spread), lang)
+                                  for lang, (_, common, spread) in references.items())
+        class_distance = js_distance(class_counts(text), references[lang][0])
+    odd = (n >= limits.words_from and word_distance > limits.words + n ** -0.5) or (n >= limits.classes_from and class_distance > limits.classes)
+    return *measures, failed, bool(not failed and not odd), word_distance, class_distance
+
+
 def judge_documents(docs: DataFrame, references: dict, limits: Limits = Limits()) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (doc_id, text)."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            found = []
-            for text in text_bytes(block.column("text")):
-                measures = text_measures(text)
-                n, repeated = measures[0], measures[4]
-                failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
-                word_distance = class_distance = 0.0
-                if references and n:
-                    words = plain_words(text)
-                    counter = Counter(words)
-                    word_distance, lang = min((js_distance(np.array([*(known := [counter[w] for w in common]), len(words) - sum(known)], dtype=float), spread), lang)
-                                              for lang, (_, common, spread) in references.items())
-                    class_distance = js_distance(class_counts(text), references[lang][0])
-                odd = (n >= limits.words_from and word_distance > limits.words + n ** -0.5) or (n >= limits.classes_from and class_distance > limits.classes)
-                found.append((*measures, failed, not failed and not odd, word_distance, class_distance))
+            found = [judge_text(text, references, limits) for text in text_bytes(block.column("text"))]
             types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
             yield pa.record_batch([block.column("doc_id"), *(pa.array([f[i] for f in found], t) for i, t in enumerate(types))], names)
 
@@ -176,13 +179,9 @@ def judge_documents(docs: DataFrame, references: dict, limits: Limits = Limits()
 
 
 def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """``docs`` without the documents that the rules reject.
-
-    An id shared by several rows is rejected if all its rows are; rows without an id stay.
-    """
-    verdicts = judge_documents(docs, language_references(docs), limits)
-    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """``docs`` without the rows that the rules reject."""
+    references, kept = language_references(docs), 6
+    return filter_texts(docs, lambda: lambda texts: [judge_text(t, references, limits)[kept] for t in texts])
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

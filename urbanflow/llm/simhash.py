@@ -24,7 +24,7 @@ their own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import combinations, count
 from random import Random
 
 import numpy as np
@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from urbanflow.llm.batches import cut_lineage, text_blocks, text_bytes
 from urbanflow.llm.components import connected_components
+from urbanflow.session import scratch_path
 from urbanflow.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -130,11 +131,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: st
 
 
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; rows without an id all stay."""
-    groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), size, id_col, text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull())) if docs.schema[id_col].nullable else kept
+    """``docs`` with one row of each group, the one with the smallest id; rows without an id come last.
+
+    Ids may repeat or be missing, so every row gets a number of its own, written out once so that it stays the same.
+    """
+    taken = {c.lower() for c in docs.columns}
+    row = next(name for i in count() if (name := f"row_number_{i}") not in taken)
+    path = scratch_path(docs.sparkSession, "numbered-documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicate_groups(numbered.select(key.alias("doc_id"), F.col(text_col).alias("text")), size)
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
+    return numbered.join(first, row, "left_semi").drop(row)
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
