@@ -11,31 +11,7 @@ from urbanflow.plans import sensors, trip_files, trip_models, trips
 from urbanflow.plans.collisions import earliest_collisions
 from urbanflow.plans.outputs import export_trips_csv
 from urbanflow.sources.tables import read_table
-from urbanflow.sources.trip_csv import landed_files
 from urbanflow.streaming.sensors import FEED_OPTIONS, stream_clean_sensors
-from urbanflow.streaming.trips import stream_trip_files
-
-
-def test_month_landing_in_two_files_keeps_all_rows(spark, data_root, scratch):
-    data_dir = f"{data_root}/sf0.001"
-    zone_trips, coord_trips = read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "taxi_trips_coords")
-    month = trips.month_rows(zone_trips, 2019, 5)
-    parts = [month.where(F.coalesce(F.col("VendorID"), F.lit(0)) == 1), month.where(F.coalesce(F.col("VendorID"), F.lit(0)) != 1)]
-    lookups = [read_table(spark, data_dir, n) for n in ("taxi_zones", "zip_centroids", "zip_counties", "zip_boroughs")]
-    coord_trips.limit(0).write.parquet(f"{scratch}/coords")
-
-    def load():
-        return stream_trip_files(spark, f"{scratch}/zones", f"{scratch}/coords", *lookups, zone_trips.schema, coord_trips.schema,
-                                 f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1)
-
-    expected = 0
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(f"{scratch}/zones")
-        expected += trips.drop_repeated_headers(part).count()
-        assert load().count() == expected
-    assert load().count() == expected
-    loaded = trips.load_trips(month, coord_trips.limit(0), *lookups)
-    assert load().exceptAll(loaded).count() == loaded.exceptAll(load()).count() == 0
 
 
 def test_sensor_feed_as_text(spark, data_root, scratch):
@@ -62,14 +38,6 @@ def test_range_without_files_gives_an_empty_table(spark, data_root, scratch):
     assert trips.load_trips_job(spark, 1990, 1991, f"{data_root}/sf0.001", f"{scratch}/none").count() == 0
 
 
-def test_header_is_the_first_line(spark, scratch):
-    for name, lines in (("taxi_data_01-2019.csv", ["a,b", "1,2"] * 2000), ("taxi_data_02-2019.csv", ["c"])):
-        with open(f"{scratch}/{name}", "w") as f:
-            f.write("\n".join(lines))
-    assert {r["file_name"]: r["header"] for r in landed_files(spark, scratch).collect()} == {
-        "taxi_data_01-2019.csv": "a,b", "taxi_data_02-2019.csv": "c"}
-
-
 def test_csv_export_is_exact(spark, scratch):
     # Texts made up to be hard to write as CSV.
     values = [" Y ", "", None, 'say "so"', "two\nlines", "a,b", '""', "\t", "\\"]

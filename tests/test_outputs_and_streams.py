@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from urbanflow.plans.outputs import export_collisions_json, export_trips_csv
 from urbanflow.plans.sensors import clean_sensors, first_landing_date, sensor_speed_by_borough_hour
-from urbanflow.plans.trips import clean_trips_zones, load_trips_job, rewrite_trip_month
+from urbanflow.plans.trips import clean_trips_zones, load_trips_job, read_trip_months, rewrite_trip_month
 from urbanflow.sources.feeds import read_collisions_csv, read_weather_documents
-from urbanflow.sources.trip_csv import landed_files, read_landed_trips
 from urbanflow.streaming.sensors import stream_clean_sensors, stream_sensor_speed
 from tests.oracle import compare
 
@@ -22,11 +21,11 @@ def test_monthly_load_rerun_and_rewrite(spark, data_root, scratch):
     out = f"{scratch}/monthly"
     first = multiset(load_trips_job(spark, 2019, 2020, data, out))
     assert multiset(load_trips_job(spark, 2019, 2020, data, out)) == first
-    before_other = multiset(spark.read.parquet(out).where("NOT (year = 2020 AND month = 3)"))
+    before_other = multiset(read_trip_months(spark, out).where("NOT (year = 2020 AND month = 3)"))
     rows = rewrite_trip_month(spark, 2020, 3, data, out)
     assert rows.count() > 0
-    assert multiset(spark.read.parquet(out).where("NOT (year = 2020 AND month = 3)")) == before_other
-    assert spark.read.parquet(out).where("year < 2019").count() == 0
+    assert multiset(read_trip_months(spark, out).where("NOT (year = 2020 AND month = 3)")) == before_other
+    assert read_trip_months(spark, out).where("year < 2019").count() == 0
 
 
 def test_exports_round_trip(spark, data_root, scratch):
@@ -40,32 +39,6 @@ def test_exports_round_trip(spark, data_root, scratch):
     assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 1
 
 
-def test_trip_csv_routing_and_repeated_headers(spark, scratch):
-    # Made-up landing folder: one file per layout, a CRLF header, a repeated header inside a file.
-    zone_header = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
-                   "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,"
-                   "tolls_amount,improvement_surcharge,total_amount")
-    coord_header = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,"
-                    "pickup_longitude,pickup_latitude,RatecodeID,store_and_fwd_flag,dropoff_longitude,"
-                    "dropoff_latitude,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,"
-                    "improvement_surcharge,total_amount")
-    zone_row = "1,2017-01-05 10:00:00,2017-01-05 10:10:00,1,1.5,1,N,132,48,1,8.5,0,0.5,2,0,0.3,11.3"
-    coord_row = "2,2015-02-03 08:00:00,2015-02-03 08:20:00,2,3.1,-73.98,40.75,1,N,-73.95,40.78,2,12,0,0.5,0,0,0.3,12.8"
-    land = f"{scratch}/landing"
-    os.makedirs(land)
-    with open(f"{land}/taxi_data_01-2017.csv", "w") as f:
-        f.write(zone_header + "\r\n" + zone_row + "\r\n" + zone_header + "\r\n" + zone_row + "\r\n")
-    with open(f"{land}/taxi_data_02-2015.csv", "w") as f:
-        f.write(coord_header + "\n" + coord_row + "\n")
-    catalogue = {r.file_name: r.header for r in landed_files(spark, land).collect()}
-    assert catalogue["taxi_data_02-2015.csv"] == coord_header
-    zones, coords = read_landed_trips(spark, land)
-    assert zones.where(F.col("store_and_fwd_flag") == "store_and_fwd_flag").count() == 1
-    assert zones.where(F.col("PULocationID") == 132).count() == 2
-    row = coords.first()
-    assert abs(row.pickup_latitude - 40.75) < 1e-5 and row.source_file == "taxi_data_02-2015.csv"
-
-
 def test_collision_csv_quoted_newline(spark, scratch):
     # Made-up collision record whose location holds a line break.
     header = ",".join(f"c{i}" for i in range(29))

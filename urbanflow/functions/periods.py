@@ -1,4 +1,4 @@
-"""Period labels of monthly trip files (``taxi_data_MM-YYYY.csv``)."""
+"""Period labels of monthly (``taxi_data_MM-YYYY.csv``) and yearly (``taxi_data_YYYY.csv``) trip files."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A monthly trip file name: month 01-12, a hyphen, a four-digit year.
 MONTHLY_FILE_PATTERN = r"^taxi_data_(0[1-9]|1[0-2])-([0-9]{4})\.csv\z"
 
+# The name of a monthly or yearly trip file, without anchors or groups.
+TRIP_FILE_PATTERN = r"taxi_data_(?:(?:0[1-9]|1[0-2])-)?[0-9]{4}\.csv"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,3 +46,9 @@ def period_label(year_col, month_col) -> Column:
 
 def monthly_file_name(year_col, month_col) -> Column:
     return F.concat(F.lit("taxi_data_"), period_label(year_col, month_col), F.lit(".csv"))
+
+
+def file_period(c) -> Column:
+    """``MM-YYYY`` of a monthly and ``YYYY`` of a yearly trip file name, NULL for any other name."""
+    name = base_name(c)
+    return F.when(name.rlike(f"^{TRIP_FILE_PATTERN}\\z"), F.regexp_extract(name, r"^taxi_data_(.*)\.csv\z", 1))

@@ -16,11 +16,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.codes import COUNTY_BOROUGHS, PAYMENT_LABELS, RATE_LABELS, county_to_borough, decode_payment, decode_rate
 from ..functions.periods import file_month, file_year
 from ..operators.lookups import latest_per_key, lookup_column, merge_with_precedence, sized_dimension
 from ..operators.nearest import DEFAULT_RADIUS_MILES, NearestIndex, geocode_points
+from ..sources.loads import LoadedOutput
+from ..sources.schemas import TRIP_ZONES_SCHEMA
 from ..sources.tables import read_table
 
 # Columns of a cleaned trip in zone-layout order, as written to the monthly output.
@@ -30,6 +33,12 @@ CLEAN_TRIP_COLUMNS = (
     "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
 )
 
+# Their types: as in the zone layout, with labels and borough names in place of codes.
+LABEL_COLUMNS = ("RatecodeID", "PULocationID", "DOLocationID", "payment_type")
+CLEAN_TRIPS_SCHEMA = T.StructType([T.StructField(f.name, T.StringType() if f.name in LABEL_COLUMNS else f.dataType)
+                                   for f in TRIP_ZONES_SCHEMA])
+MONTHLY_TRIPS_SCHEMA = T.StructType([*CLEAN_TRIPS_SCHEMA, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+
 COORDINATE_COLUMNS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
 # Text of store_and_fwd_flag in a header line that was read as a data row.
@@ -171,21 +180,34 @@ def with_file_period(trips: DataFrame, source_col: str = "source_file") -> DataF
     return trips.withColumns({"year": file_year(source_col), "month": file_month(source_col)})
 
 
+def clean_trips(zone_trips: DataFrame, coord_trips: DataFrame, zones: DataFrame, centroids: DataFrame,
+                zip_counties: DataFrame, zip_boroughs: DataFrame, tags: Sequence[str] = (),
+                radius_miles: float = DEFAULT_RADIUS_MILES, ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
+    """Cleaned trips of both layouts in zone-layout order, followed by the columns ``tags``.
+
+    Repeated header rows are dropped; every other ride row is kept, repeats included.
+    """
+    columns = [*CLEAN_TRIP_COLUMNS, *tags]
+    zoned = clean_trips_zones(drop_repeated_headers(zone_trips), zones).select(*columns)
+    located = clean_trips_coords(drop_repeated_headers(coord_trips), centroids, zip_counties, zip_boroughs,
+                                 radius_miles, ends).select(*columns)
+    return zoned.unionByName(located)
+
+
 def load_trips(zone_trips: DataFrame, coord_trips: DataFrame, zones: DataFrame, centroids: DataFrame,
                zip_counties: DataFrame, zip_boroughs: DataFrame, start_year: int | None = None,
                end_year: int | None = None, radius_miles: float = DEFAULT_RADIUS_MILES,
                ends: Sequence[str] = tuple(TRIP_ENDS)) -> DataFrame:
-    """Cleaned trips of both layouts in zone-layout order, tagged with their file's year and month.
+    """Cleaned trips of both layouts, tagged with their file's year and month.
 
-    Repeated header rows are dropped; every other ride row is kept, repeats
-    included.  ``year``/``month`` come from the ``taxi_data_MM-YYYY.csv``
-    name of the file that carried the row, never from the pickup time, so a
-    late row stays with its file; rows of files not named like a monthly
-    file have no month and are not loaded.  Only files whose year lies in
+    ``year``/``month`` come from the ``taxi_data_MM-YYYY.csv`` name of the
+    file that carried the row, never from the pickup time, so a late row
+    stays with its file; rows of files not named like a monthly file have no
+    month and are not loaded.  Only files whose year lies in
     ``[start_year, end_year]`` are loaded.
     """
     def in_range(df: DataFrame) -> DataFrame:
-        df = with_file_period(drop_repeated_headers(df))
+        df = with_file_period(df)
         keep = F.col("year").isNotNull()
         if start_year is not None:
             keep &= F.col("year") >= start_year
@@ -193,21 +215,18 @@ def load_trips(zone_trips: DataFrame, coord_trips: DataFrame, zones: DataFrame,
             keep &= F.col("year") <= end_year
         return df.where(keep)
 
-    columns = [*CLEAN_TRIP_COLUMNS, "year", "month"]
-    zoned = clean_trips_zones(in_range(zone_trips), zones).select(*columns)
-    located = clean_trips_coords(in_range(coord_trips), centroids, zip_counties, zip_boroughs,
-                                 radius_miles, ends).select(*columns)
-    return zoned.unionByName(located)
+    return clean_trips(in_range(zone_trips), in_range(coord_trips), zones, centroids, zip_counties, zip_boroughs,
+                       ("year", "month"), radius_miles, ends)
 
 
-def write_trip_months(trips: DataFrame, output_path: str) -> None:
-    """Write trips partitioned by year and month, replacing only the months present.
+def monthly_output(spark: SparkSession, path: str) -> LoadedOutput:
+    """The monthly trip output at ``path``, which the batch jobs and the trip stream share."""
+    return LoadedOutput(spark, path, ("year", "month"))
 
-    Rows of one input file arrive together in the scan's tasks, so each task
-    writes few month folders and no shuffle is needed before the write.
-    """
-    (trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(output_path))
+
+def read_trip_months(spark: SparkSession, path: str) -> DataFrame:
+    """All trips in a monthly trip output."""
+    return monthly_output(spark, path).read(MONTHLY_TRIPS_SCHEMA)
 
 
 def month_rows(trips: DataFrame, year: int, month: int) -> DataFrame:
@@ -302,10 +321,8 @@ def load_trips_job(spark: SparkSession, start_year: int | None, end_year: int |
     rewrites the same months with the same rows.  Returns the written
     output read back.
     """
-    rows = load_trips_from(spark, input_dir, start_year, end_year)
-    write_trip_months(rows, output_path)
-    # With the known schema, a range without files reads back as an empty table.
-    return spark.read.schema(rows.schema).parquet(output_path)
+    monthly_output(spark, output_path).replace(load_trips_from(spark, input_dir, start_year, end_year))
+    return read_trip_months(spark, output_path)
 
 
 def rewrite_trip_month(spark: SparkSession, year: int, month: int, input_dir: str, output_path: str) -> DataFrame:
@@ -318,9 +335,8 @@ def rewrite_trip_month(spark: SparkSession, year: int, month: int, input_dir: st
     rows = load_trips(month_rows(read_table(spark, input_dir, "taxi_trips"), year, month),
                       month_rows(read_table(spark, input_dir, "taxi_trips_coords"), year, month),
                       zones, centroids, counties, boroughs)
-    write_trip_months(rows, output_path)
-    written = spark.read.schema(rows.schema).parquet(output_path)
-    return written.where((F.col("year") == year) & (F.col("month") == month))
+    monthly_output(spark, output_path).replace(rows)
+    return read_trip_months(spark, output_path).where((F.col("year") == year) & (F.col("month") == month))
 
 
 
