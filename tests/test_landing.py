@@ -55,7 +55,7 @@ def test_hours_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_small_departures(spark, data_root, scratch):
+def test_small_departures(spark, data_root):
     times = spark.createDataFrame([(dt.date(2020, 1, 1), t) for t in ("9:40\r", "9:40\n", "9:40")], "crash_date date, crash_time string")
     assert [r[0] is not None for r in times.select(combine_date_time()).collect()] == [False, False, True]
     files = spark.createDataFrame([("taxi_data_01-2019.csv\n",), ("taxi_data_01-2019.csv",)], "file_name string")
@@ -63,9 +63,6 @@ def test_small_departures(spark, data_root, scratch):
     assert spark.range(1).select(normalize_street(F.lit("\tmain   st \n"))).first()[0] == "MAIN ST"
     data_dir = f"{data_root}/sf0.001"
     assert earliest_collisions(read_table(spark, data_dir, "collisions"), 0).count() == 0
-    for _ in range(2):
-        sensors.append_clean_sensors(spark, data_dir, f"{scratch}/sensors", dt.date(2024, 1, 2))
-    assert spark.read.parquet(f"{scratch}/sensors").count() == 2 * sensors.run_clean_sensors(spark, data_dir, dt.date(2024, 1, 2)).count() > 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])

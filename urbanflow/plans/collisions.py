@@ -223,11 +223,12 @@ def earliest_collisions(collisions: DataFrame, n: int = DOWNLOAD_LIMIT) -> DataF
 def load_collisions_json(spark: SparkSession, path: str) -> DataFrame:
     """Collision records from files that each hold one JSON array of objects, typed like the collision table.
 
-    Every value is text in the files; a missing field is NULL.
+    Every value is text in the files; a missing field and a value that does not
+    fit its column are NULL.
     """
     text = StructType([StructField(f.name, StringType()) for f in COLLISIONS_SCHEMA])
     rows = read_json_records(spark, path, text)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COLLISIONS_SCHEMA])
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in COLLISIONS_SCHEMA])
 
 
 def sample_collisions(collisions: DataFrame, n: int = 1000) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import SENSOR_TIME_FORMATS, parse_timestamp
-from ..sources.sinks import append_partitioned
+from ..sources.loads import LoadedOutput
 from ..sources.tables import read_table
 from .weather import CLEAN_BOROUGH_WEATHER_SQL, clean_borough_weather, ntz
 
@@ -97,6 +97,22 @@ def stale_sensor_report(readings: DataFrame, as_of: dt.date, formats: Sequence[s
                  F.countDistinct(F.when(t < ntz(BROKEN_BEFORE), F.col("Id"))).alias("broken_links")))
 
 
+# What decides between readings of one link at the same time, most important first.
+READING_ORDER = ("DataAsOf", "file_name", "Speed", "TravelTime", "Borough", "linkName")
+
+
+def latest_link_readings(readings: DataFrame, formats: Sequence[str] = SENSOR_TIME_FORMATS) -> DataFrame:
+    """The newest reading of every link that has one with a readable time, however old it is.
+
+    Of readings at the same time the one from the last file by name wins, then
+    the greatest values, NULL lowest; so the order of arrival plays no part.
+    """
+    typed = typed_readings(readings, formats).where(F.col("DataAsOf").isNotNull())
+    places = {c: F.nullif(F.col(c), F.lit("")) for c in ("Borough", "linkName")}
+    return (typed.withColumns(places).groupBy("Id").agg(F.max(F.struct(*READING_ORDER)).alias("latest"))
+            .select("Id", *[f"latest.{c}" for c in ("DataAsOf", "Speed", "TravelTime", "Borough", "linkName", "file_name")]))
+
+
 def sensor_freshness_by_file(readings: DataFrame, formats: Sequence[str] = SENSOR_TIME_FORMATS) -> DataFrame:
     """Readings that were fresh on the day their own file landed, typed, with ``file_name`` and ``landed_at``.
 
@@ -148,9 +164,12 @@ def run_clean_sensors(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return clean_sensors(*_readings(spark, data_dir, as_of))
 
 
-def append_clean_sensors(spark: SparkSession, data_dir: str, output_path: str, as_of: dt.date) -> None:
-    """Entry point: clean the readings of one run and append them to Parquet partitioned by borough."""
-    append_partitioned(run_clean_sensors(spark, data_dir, as_of), output_path, "Borough")
+def append_clean_sensors(spark: SparkSession, data_dir: str, output_path: str, as_of: dt.date) -> DataFrame:
+    """Entry point: clean the snapshot files that the output does not have yet and add them; returns the whole output."""
+    output = LoadedOutput(spark, output_path, ["Borough"])
+    readings = read_table(spark, data_dir, "sensor_readings")
+    output.add_new(readings, "file_name", lambda new: clean_sensors(new, as_of))
+    return output.read(clean_sensors(readings, as_of).schema)
 
 
 def run_sensor_speed_by_borough_hour(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -175,6 +194,13 @@ def run_stale_sensor_report(spark: SparkSession, data_dir: str, as_of: dt.date |
 
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
+LATEST_LINK_SPEEDS_SQL = """SELECT Id, DataAsOf, Speed, TravelTime, Borough, linkName, file_name FROM (
+  SELECT CAST(Id AS VARCHAR) AS Id, TRY_CAST(Speed AS DOUBLE) AS Speed, TRY_CAST(TravelTime AS INTEGER) AS TravelTime,
+    coalesce(try_strptime(DataAsOf, '%m/%d/%Y %H:%M:%S'), try_strptime(DataAsOf, '%Y-%m-%dT%H:%M:%S')) AS DataAsOf,
+    nullif(Borough, '') AS Borough, nullif(linkName, '') AS linkName, file_name FROM sensor_readings)
+WHERE DataAsOf IS NOT NULL QUALIFY row_number() OVER (PARTITION BY Id ORDER BY DataAsOf DESC, file_name DESC,
+  Speed DESC NULLS LAST, TravelTime DESC NULLS LAST, Borough DESC NULLS LAST, linkName DESC NULLS LAST) = 1"""
+
 # Run date: the day the first snapshot landed.  Formats as in SENSOR_TIME_FORMATS.
 _TYPED_SENSORS_SQL = """SELECT CAST(Id AS VARCHAR) AS Id, TRY_CAST(Speed AS DOUBLE) AS Speed,
   TRY_CAST(TravelTime AS INTEGER) AS TravelTime,

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.codes import replace_aliases
 from ..functions.times import epoch_to_local, hour_start, utc_to_local
 from ..functions.units import celsius_to_fahrenheit, kmh_to_mph, mm_to_inches
+from ..sources.feeds import DOCUMENT_SEPARATOR, NEW_DOCUMENT, document_pieces, parse_documents
+from ..sources.loads import LoadedOutput
+from ..sources.schemas import WEATHER_DOCUMENT_SCHEMA
 from ..sources.tables import read_table
 from .collisions import CLEAN_COLLISIONS_SQL, clean_collisions
 
@@ -126,6 +129,49 @@ def clean_borough_weather(polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
         F.col("visibility").alias("Visibility"), F.col("wind.speed").alias("Wind Speed"))
 
 
+def append_borough_weather(spark: SparkSession, landing_dir: str, output_path: str,
+                           separator: str = DOCUMENT_SEPARATOR) -> DataFrame:
+    """Entry point: add the documents that landed since the last run; returns all observations so far.
+
+    Polls are appended to files, so the output's log keeps how long each file
+    was and how many of its documents are loaded.  Only files that have grown
+    are read.  A document that is still being written at the end of a file
+    waits for the next run.  ``separator`` is the text between documents (see
+    ``sources.feeds.document_pieces``).
+    """
+    output = LoadedOutput(spark, output_path, ["Location"])
+    schema = clean_borough_weather(spark.createDataFrame([], WEATHER_DOCUMENT_SCHEMA)).schema
+    loaded: dict[str, tuple[int, int]] = {}
+    for source in output.loaded_sources():
+        documents, length, path = source.split(" ", 2)
+        loaded[path] = max(loaded.get(path, (0, 0)), (int(documents), int(length)))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+             .select("path", "length", F.col("_metadata.file_path").alias("name")).collect())  # lists the files without reading them
+    grown = {r["name"]: r for r in files if r["length"] > loaded.get(r["name"], (0, 0))[1]}
+    if not grown:
+        return output.read(schema)
+
+    pieces = document_pieces(spark, [r["path"] for r in grown.values()], separator)
+    blocks = (pieces.groupBy("path", "block")
+              .agg(F.min("row").alias("first"), F.count("*").alias("n"), F.max_by(F.col("value").rlike(r"\}\s*\z"), "row").alias("whole"),
+                   F.bool_or(F.col("value").rlike(NEW_DOCUMENT)).alias("glued"))
+              .orderBy("path", "block").collect())
+    if any(r["glued"] for r in blocks):
+        raise ValueError("these documents do not meet at the separator")
+    # A document's place in its file: those in earlier blocks, and those before it in its own.
+    places, ends, whole = [], {}, {}
+    for r in blocks:
+        before = ends.get(r["path"], 0)
+        places.append((r["path"], r["block"], before - r["first"], loaded.get(r["path"], (0, 0))[0]))
+        ends[r["path"]], whole[r["path"]] = before + r["n"], r["whole"]
+    ends = {path: n if whole[path] else n - 1 for path, n in ends.items()}
+    limits = spark.createDataFrame([(*p, ends[p[0]]) for p in places], "path string, block long, shift long, start long, end long")
+    place = F.col("row") + F.col("shift")
+    fresh = pieces.join(F.broadcast(limits), ["path", "block"]).where((place >= F.col("start")) & (place < F.col("end")))
+    output.add(clean_borough_weather(parse_documents(fresh)), [f"{n} {grown[path]['length'] if whole[path] else 0} {path}" for path, n in ends.items()])
+    return output.read(schema)
+
+
 def weather_condition_counts(polls: DataFrame) -> DataFrame:
     return (clean_borough_weather(polls).groupBy("Location", "Main")
             .agg(F.count(F.lit(1)).alias("observations"), F.avg("Temp").alias("avg_temp")))

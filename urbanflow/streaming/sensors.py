@@ -10,6 +10,9 @@ links, not by readings).  Each trigger writes the whole, small state table
 in place; the final statistics are a small aggregation over it, so the
 result is the same whatever the arrival order of files and however often
 the stream is stopped and restarted.
+
+``stream_latest_links`` keeps the newest reading of every link as state in the
+same way.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.times import SENSOR_TIME_FORMATS
-from ..plans.sensors import borough_hour_speed, clean_sensors, link_hour_partials
-from .landing import landed_stream, run_until_caught_up
+from ..plans.sensors import borough_hour_speed, clean_sensors, latest_link_readings, link_hour_partials
+from ..sources.loads import LoadedOutput
+from .landing import feed_schema, landed_stream, run_until_caught_up
 
 # Reader options for the sensor feed as it is published.
 FEED_OPTIONS = {"sep": "\t"}
@@ -61,3 +66,26 @@ def stream_sensor_speed(spark: SparkSession, landing_dir: str, state_path: str,
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     return borough_hour_speed(spark.read.schema(partials.schema).parquet(state_path))
+
+
+def stream_latest_links(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_dir: str,
+                        formats: Sequence[str] = SENSOR_TIME_FORMATS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest reading of every link at ``output_path`` while feed files land; returns that table.
+
+    The state has one row per link and keeps its newest reading, so a late
+    file replaces nothing newer.  Readers of the output see it before or after
+    an update, never between.  A file whose header differs from the first
+    file's stops the run.  A file may be a folder of parts, one of a
+    partitioned write (``file=<name>``) included.
+    """
+    schema = feed_schema(spark, landing_dir, checkpoint_dir)
+    rows = landed_stream(spark, landing_dir, schema, "csv", max_files_per_trigger, {**FEED_OPTIONS, "escape": '"', "recursiveFileLookup": "true"})
+    latest = latest_link_readings(rows.withColumn("file_name", F.regexp_extract("_metadata.file_path", r"([^/=]*?)(/part-[^/]*)?\z", 1)), formats)
+    output = LoadedOutput(spark, output_path, [])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        output.replace(batch.coalesce(1), partitions=[()])
+
+    run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish)
+                        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return output.read(latest.schema)
