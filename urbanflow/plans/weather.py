@@ -223,7 +223,7 @@ def run_daily_borough_temperature(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB, tables as views), used by the tests
 
 _LOCAL_HOUR_SQL = f"date_trunc('hour', timezone('{LOCAL_ZONE}', time AT TIME ZONE 'UTC'))"
-_WEATHER_HOURS_SQL = f"""SELECT {_LOCAL_HOUR_SQL} AS hour, avg(temp) AS temp, avg(prcp) AS prcp, avg(wspd) AS wspd
+WEATHER_HOURS_SQL = f"""SELECT {_LOCAL_HOUR_SQL} AS hour, avg(temp) AS temp, avg(prcp) AS prcp, avg(wspd) AS wspd
 FROM hourly_weather GROUP BY 1"""
 _BAND_SQL = f"""CASE WHEN prcp IS NULL THEN 'unknown' WHEN prcp = 0 THEN 'dry' WHEN prcp < {HEAVY_RAIN_MM} THEN 'light'
   ELSE 'heavy' END"""
@@ -236,7 +236,7 @@ CLEAN_HOURLY_WEATHER_SQL = """SELECT time, round(CAST(temp AS DOUBLE) * 9 / 5 +
 FROM hourly_weather WHERE time >= TIMESTAMP '2015-01-01 00:00:00' AND time < TIMESTAMP '2021-01-01 00:00:00'"""
 
 HOURLY_TRIPS_WITH_WEATHER_SQL = f"""WITH t AS (SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips
-  FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1), w AS ({_WEATHER_HOURS_SQL})
+  FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1), w AS ({WEATHER_HOURS_SQL})
 SELECT t.hour, t.trips, w.temp, w.prcp, w.wspd FROM t LEFT JOIN w USING (hour)"""
 
 TRIPS_BY_PRECIP_BAND_SQL = f"""SELECT {_BAND_SQL} AS band, count(*) AS hours, sum(trips) AS trips,
@@ -244,7 +244,7 @@ TRIPS_BY_PRECIP_BAND_SQL = f"""SELECT {_BAND_SQL} AS band, count(*) AS hours, su
 
 COLLISIONS_BY_PRECIP_BAND_SQL = f"""WITH c AS (SELECT date_trunc('hour', crash_date_time) AS hour, count(*) AS collisions,
   coalesce(sum(number_of_persons_injured), 0) AS injured FROM ({CLEAN_COLLISIONS_SQL})
-  WHERE crash_date_time IS NOT NULL GROUP BY 1), w AS ({_WEATHER_HOURS_SQL})
+  WHERE crash_date_time IS NOT NULL GROUP BY 1), w AS ({WEATHER_HOURS_SQL})
 SELECT {_BAND_SQL} AS band, count(*) AS hours, sum(collisions) AS collisions, CAST(sum(injured) AS BIGINT) AS injured,
   sum(collisions) / count(*) AS collisions_per_hour FROM c LEFT JOIN w USING (hour) GROUP BY 1"""
 
