@@ -1,6 +1,8 @@
 """Column profiles, samples, quantiles and written outputs hold the right values."""
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from urbanflow.plans import audits, collisions, trip_analytics, weather
 from urbanflow.sources.tables import RAW_TABLES, read_table, table_path
@@ -16,6 +18,16 @@ def test_profile_counts(spark, data_root):
         assert [found[table, c] for c in columns] == [(n, counts[0]) for n in counts[1:]]
 
 
+def test_profile_of_files_without_statistics(spark, scratch):
+    flat = pa.table({"n": [1, None, 3], "text": [None, None, "a"]})
+    nested = flat.add_column(0, "list", [[[1], None, []]])
+    for name, rows, statistics in (("with", flat, True), ("without", flat, False), ("nested", nested, True)):
+        pq.write_table(rows, f"{scratch}/{name}.parquet", write_statistics=statistics)
+        found = audits.profile_tables(spark, scratch, [name]).orderBy("position").collect()
+        assert [(r["column_name"], r["data_type"], r["non_null"], r["rows"]) for r in found] == [("list", "array<bigint>", 2, 3)][:name == "nested"] + [
+            ("n", "bigint", 2, 3), ("text", "string", 1, 3)]
+
+
 def test_sample_is_part_of_the_table(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.01", "collisions")
     sample = collisions.sample_collisions(rows, 100)
@@ -23,6 +35,16 @@ def test_sample_is_part_of_the_table(spark, data_root):
     assert sample.exceptAll(rows).count() == 0
 
 
+def test_earliest_collisions_cut_inside_a_date(spark, data_root):
+    rows = read_table(spark, f"{data_root}/odd", "collisions")
+    in_order = sorted(((r["crash_date"] is None, str(r["crash_date"]), r["collision_id"]) for r in rows.collect()))
+    busy = next(i for i in range(200, len(in_order)) if in_order[i - 1][1] == in_order[i][1])
+    undated = sum(r[0] for r in in_order)
+    for n in (busy, len(in_order) - undated // 2):
+        found = collisions.earliest_collisions(rows, n)
+        assert sorted(((r["crash_date"] is None, str(r["crash_date"]), r["collision_id"]) for r in found.collect())) == in_order[:n]
+
+
 def test_fare_quantiles_are_near_the_exact_ones(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     tables = " UNION ALL ".join(f"SELECT fare_amount, store_and_fwd_flag, source_file FROM read_parquet('{table_path(data_dir, t)}')"

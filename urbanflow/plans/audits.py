@@ -1,13 +1,16 @@
 """Table audits: row counts, column profiles and time extents of the raw tables.
 
-A profile of a table is one aggregation (a count per column plus the row
-count) in one scan; the per-column results are then unpivoted into rows.
+The files' footers hold the number of rows and of NULLs in every column, so the
+profile of a table without nested columns reads no data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from ..functions.times import epoch_to_utc
 from ..sources.tables import RAW_TABLES, read_table
@@ -17,16 +20,39 @@ def row_count(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table_name).alias("table_name"), "rows")
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Name, position, Spark SQL type, non-NULL count and row count of every column, from one scan."""
-    fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.col(f"`{f.name}`")).alias(f"_c{i}") for i, f in enumerate(fields)])
-    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                                 F.col(f"_c{i}").alias("non_null")) for i, f in enumerate(fields)])
-    return (counts.select(F.lit(table_name).alias("table_name"), F.explode(entries).alias("e"), F.col("_rows").alias("rows"))
-            .select("table_name", "e.column_name", "e.position", "e.data_type", "e.non_null", "rows"))
+# A session's settings for counting in Parquet footers.
+FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+PROFILE_SCHEMA = "table_name string, column_name string, position int, data_type string, non_null bigint, rows bigint"
+
+
+def count_values(df: DataFrame) -> list[int]:
+    """The number of rows, then that of the non-NULL values in every column."""
+    return list(df.agg(F.count("*"), *[F.count(F.col(f"`{c}`")) for c in df.columns]).first())
+
+
+def profile_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Name, position, Spark SQL type, non-NULL count and row count of every column of the tables in ``data_dir``.
+
+    The values are counted at once, in the files' footers where those have
+    the numbers, by a session of its own with the settings for it.
+    """
+    session = spark.newSession()
+    for key, value in FOOTER_SETTINGS.items():
+        session.conf.set(key, value)
+    rows = []
+    for table in tables:
+        df = read_table(spark, data_dir, table)
+        # Spark finds a column's numbers in a footer by its position, which nested columns shift.
+        nested = any(isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType)) for f in df.schema)
+        try:
+            total, *values = count_values(df if nested else read_table(session, data_dir, table))
+        except Exception as error:
+            if "spark.sql.parquet.aggregatePushdown" not in str(error):
+                raise
+            total, *values = count_values(df)  # the files were written without these numbers
+        rows += [(table, f.name, i, f.dataType.simpleString(), n, total) for i, (f, n) in enumerate(zip(df.schema, values), 1)]
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def time_extent(df: DataFrame, table_name: str, column: str, as_timestamp=None) -> DataFrame:
@@ -48,7 +74,7 @@ def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_all([profile_table(read_table(spark, data_dir, t), t) for t in RAW_TABLES])
+    return profile_tables(spark, data_dir)
 
 
 def run_time_extents(spark: SparkSession, data_dir: str) -> DataFrame:
