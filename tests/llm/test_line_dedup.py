@@ -50,3 +50,19 @@ def test_runs_are_compacted_and_dropped(spark):
     assert sum(map(len, runs.levels)) <= 3
     runs.drop()
     assert not [t for t in spark.catalog.listTables() if t.name.startswith(runs.name)]
+
+
+def test_runs_have_one_sorted_file_per_bucket(spark):
+    keys = lambda n: spark.range(1000 * n, 1000 * n + 1000, 1, 20).selectExpr("xxhash64(id) key_a", "hash(id) key_b", "id first_doc")
+    with line_dedup.session_settings(spark, line_dedup.RUN_SETTINGS):
+        runs = line_dedup.LineRuns(spark, buckets=7)
+        for n in range(4):
+            runs.add_unseen(keys(n))
+            runs.compact()
+        tables = [t for level in runs.levels for t in level]
+        assert [len(spark.table(t).inputFiles()) for t in tables] == [7, 7]
+        assert runs.unseen(keys(3)).count() == 0
+        plan = runs.unseen(keys(5))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 2 and plan.count("- Sort [") == 1  # only the new keys are sorted
+        runs.drop()
+    assert spark.conf.get("spark.sql.legacy.bucketedTableScan.outputOrdering", None) in (None, "false")

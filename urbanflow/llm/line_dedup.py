@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +41,35 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+# Session settings under which Spark relies on the order of bucket files, and shuffles the runs that it merges.
+RUN_SETTINGS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true", "spark.sql.unionOutputPartitioning": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Use ``settings`` for the queries that run inside, then put the session's own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 class LineRuns:
     """Keys seen so far, as levels of sorted runs; each key with the smallest document id of its first batch.
 
     The runs are managed tables in the session's warehouse whose names begin
-    with ``name``; ``drop`` removes those that this object made.
+    with ``name``; ``drop`` removes those that this object made.  A run has one
+    sorted file for each of the session's shuffle partitions, so that runs are
+    joined to each other and to new keys without being shuffled or sorted.
     """
 
-    def __init__(self, spark: SparkSession, name: str | None = None, buckets: int = 32, fanout: int = 3):
-        self.spark, self.buckets, self.fanout = spark, buckets, fanout
+    def __init__(self, spark: SparkSession, name: str | None = None, buckets: int | None = None, fanout: int = 3):
+        self.spark, self.fanout = spark, fanout
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = name or f"line_runs_{uuid.uuid4().hex[:12]}"
         self.levels: list[list[str]] = [[]]
         self._made = 0
@@ -61,11 +83,15 @@ class LineRuns:
         self.levels[level].append(table)
         return table
 
-    def add_unseen(self, keys: DataFrame) -> DataFrame:
-        """Add the keys (``KEY`` columns and first_doc, one row per key) that no run holds, and return just those."""
+    def unseen(self, keys: DataFrame) -> DataFrame:
+        """The keys that no run holds."""
         for table in [t for level in self.levels for t in level]:
             keys = keys.join(self.spark.table(table).hint("merge"), KEY, "left_anti")
-        return self.spark.table(self._write(keys, 0))
+        return keys
+
+    def add_unseen(self, keys: DataFrame) -> DataFrame:
+        """Add the keys (``KEY`` columns and first_doc, one row per key) that no run holds, and return just those."""
+        return self.spark.table(self._write(self.unseen(keys), 0))
 
     def compact(self) -> None:
         """Merge every full level into one run of the next level."""
@@ -125,10 +151,11 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, batches: int = 4,
     repeated_schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, pos int"
     lines = spark.read.schema(f"{repeated_schema}, key_a bigint, key_b int, batch int").parquet(f"{work}/keys")
     runs = LineRuns(spark)
-    for number in range(len(bounds) + 1):
-        repeated = repeated_lines(lines.where(F.col("batch") == number), runs)
-        repeated.select("doc_id", "text_hash", "pos").write.mode("append").parquet(f"{work}/repeated")
-        runs.compact()
+    with session_settings(spark, RUN_SETTINGS):
+        for number in range(len(bounds) + 1):
+            repeated = repeated_lines(lines.where(F.col("batch") == number), runs)
+            repeated.select("doc_id", "text_hash", "pos").write.mode("append").parquet(f"{work}/repeated")
+            runs.compact()
     runs.drop()
     # Names that no column of the input has.
     own_id, own_hash, gone, all_lines = (f"_{n}_{runs.name}" for n in ("id", "hash", "dropped", "lines"))
