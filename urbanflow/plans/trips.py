@@ -255,13 +255,10 @@ def trip_problems(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates().withColumn("problems", broken)
 
 
-def quarantine_trips(trips: DataFrame, usable_path: str, quarantine_path: str) -> DataFrame:
-    """Write usable and broken trips to separate Parquet outputs; returns both read back."""
-    marked = trip_problems(trips)
-    marked.where("problems = ''").write.mode("overwrite").parquet(usable_path)
-    marked.where("problems != ''").write.mode("overwrite").parquet(quarantine_path)
-    read = trips.sparkSession.read
-    return read.parquet(usable_path).unionByName(read.parquet(quarantine_path))
+def quarantine_trips(trips: DataFrame, output_path: str) -> DataFrame:
+    """Write usable and broken trips to folders of their own, ``usable=true`` and ``usable=false``; returns both read back."""
+    trip_problems(trips).withColumn("usable", F.col("problems") == "").write.mode("overwrite").partitionBy("usable").parquet(output_path)
+    return trips.sparkSession.read.parquet(output_path).drop("usable")
 
 
 # ---------------------------------------------------------------- jobs over a data folder
