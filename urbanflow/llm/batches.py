@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.session import checkpoint_root
+from urbanflow.session import checkpoint_root, scratch_path
 
 # Bytes of one column that a task holds in Python at a time; a longer single text is a block of its own.
 BLOCK_BYTES = 4 << 20
@@ -60,6 +61,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for every row, written out once so that it stays the same, and that column's name."""
+    taken = {c.lower() for c in docs.columns}
+    row = next(name for i in count() if (name := f"row_number_{i}") not in taken)
+    path = scratch_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), row
+
+
 def stable_uniform(*columns: Column | str, seed: int) -> Column:
     """A number in (0, 1) that depends only on the columns' values and the seed, the same in every run."""
     bits = F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 12)
