@@ -50,3 +50,16 @@ def test_odd_rows_and_missing_labels(spark):
     judged = quality.judge_documents(docs, quality.language_references(docs))
     assert judged.count() == len(ODD_ROWS)
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_references_are_exact_totals(spark, monkeypatch):
+    """Words that are common in all documents together, though rare in each part of them."""
+    monkeypatch.setattr(quality, "HELD_WORDS", 100)
+    rows = [(i, " ".join([f"w{i}x{j}" for j in range(60)] + [f"c{j}" for j in range(12) if i % (j + 1) == 0]), f"l{i % 2}", "web") for i in range(200)]
+    expected = {}
+    for lang in ("l0", "l1"):
+        words = Counter(w for r in rows if r[2] == lang for w in r[1].split())
+        expected[lang] = sorted(words, key=lambda w: (-words[w], w))[:5], words.total()
+    for parts in (1, 16):
+        found = quality.language_references(documents(spark, rows).repartition(parts), 5)
+        assert {lang: ([w.decode() for w in common], spread.sum()) for lang, (_, common, spread) in found.items()} == expected

@@ -36,8 +36,8 @@ PUNCTUATION = b".,;:!?()\"'-"
 MIN_WORDS, WINDOW_WORDS, MAX_REPEATED_PERCENT = 10, 5, 20
 
 COMMON_WORDS = 50
-# A word that makes up less of a block's words in a language than this is not counted for that block.
-COMMON_SHARE = 0.001
+# Different words that a task counts before it hands the counts on.
+HELD_WORDS = 500_000
 CONTINUATION = bytes(range(0x80, 0xC0))
 TO_SPACES = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 
@@ -87,28 +87,35 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> dict[str, tuple[np.ndarray, list[bytes], np.ndarray]]:
     """Per language its class histogram, its common words and their histogram (the last entry counts all other words).
 
-    All labelled documents count.  What reaches the driver is one short row set per language.
+    All words of all labelled documents count.  Tasks add words up before they
+    are shuffled; what reaches the driver is one short row set per language.
     """
+    names = ["lang", "kind", "item", "count"]
+
+    def rows_of(words: dict, classes: dict) -> pa.RecordBatch:
+        found = [(lang, "total", b"", counter.total()) for lang, counter in words.items()]
+        found += [(lang, "class", b"%d" % i, int(n)) for lang, counts in classes.items() for i, n in enumerate(counts)]
+        found += [(lang, "word", w, n) for lang, counter in words.items() for w, n in counter.items() if w.upper() != w or max(w) > 127]
+        return pa.record_batch([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary(), pa.int64()))], names)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(7, dtype=np.int64))
         for block in text_blocks(batches, "text"):
-            words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(7, dtype=np.int64))
             for lang, text in zip(block.column("lang").to_pylist(), text_bytes(block.column("text"))):
                 words[lang].update(plain_words(text))
                 classes[lang] += class_counts(text)
-            found = []
-            for lang, counter in words.items():
-                total = counter.total()
-                found += [(lang, "total", b"", total)] + [(lang, "class", b"%d" % i, int(n)) for i, n in enumerate(classes[lang])]
-                found += [(lang, "word", w, n) for w, n in counter.items() if n >= COMMON_SHARE * total and (w.upper() != w or max(w) > 127)]
-            yield pa.record_batch([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary(), pa.int64()))],
-                                  ["lang", "kind", "item", "count"])
+            if sum(map(len, words.values())) > HELD_WORDS:
+                yield rows_of(words, classes)
+                words.clear()
+                classes.clear()
+        yield rows_of(words, classes)
 
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "item"))
     rows = (docs.where("lang is not null").select("lang", F.col("text").cast("binary").alias("text"))
             .mapInArrow(count, "lang string, kind string, item binary, count long")
             .groupBy("lang", "kind", "item").agg(F.sum("count").alias("count")).withColumn("rank", rank)
-            .where((F.col("kind") != "word") | (F.col("rank") <= common_words)).orderBy("lang", "kind", "rank").collect())
+            # One limit for all kinds of rows lets every task drop the rare words before they are ranked together.
+            .where(F.col("rank") <= max(common_words, 7)).orderBy("lang", "kind", "rank").collect())
     references = {}
     for lang in sorted({r["lang"] for r in rows}):
         own = [r for r in rows if r["lang"] == lang]
@@ -116,7 +123,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> di
         for r in own:
             if r["kind"] == "class":
                 classes[int(r["item"])] = r["count"]
-        common = [(bytes(r["item"]), r["count"]) for r in own if r["kind"] == "word"]
+        common = [(bytes(r["item"]), r["count"]) for r in own if r["kind"] == "word"][:common_words]
         total = sum(r["count"] for r in own if r["kind"] == "total")
         references[lang] = classes, [w for w, _ in common], np.array([n for _, n in common] + [total - sum(n for _, n in common)], dtype=float)
     return references
