@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from urbanflow.plans.collisions import load_collisions_json
 from urbanflow.plans.sensors import append_clean_sensors, clean_sensors
 from urbanflow.plans.weather import append_borough_weather
-from urbanflow.sources.feeds import read_lookup_csv, read_weather_documents
+from urbanflow.sources.feeds import read_lookup_csv, read_sensor_tsv, read_weather_documents
 from urbanflow.streaming.sensors import stream_latest_links
 
 FEED = ["Id", "Speed", "TravelTime", "Status", "DataAsOf", "linkId", "linkPoints", "EncodedPolyLine", "EncodedPolyLineLvls", "Owner",
@@ -138,3 +138,11 @@ def test_lookup_columns_are_bound_by_name(spark, scratch):
     rows = read_lookup_csv(spark, f"{scratch}/zones.csv", "LocationID")
     assert dict(rows.dtypes) == {"Borough": "string", "LocationID": "int", "note": "int", "line_no": "bigint"}
     assert [(r["LocationID"], r["Borough"]) for r in rows.orderBy("line_no").collect()] == [(7, "Queens"), (None, "St, George")]
+
+
+def test_feed_files_as_a_table(spark, scratch):
+    snapshot(scratch, "s1", ("1", "1/2/2024 10:00:00", "10", "Queens"), ("2", "", "", "Bronx"))
+    rows = read_sensor_tsv(spark, scratch)
+    assert rows.columns == [*FEED, "file_name", "landed_at"] and {t for _, t in rows.dtypes[:-1]} == {"string"}
+    assert sorted((r["Id"], r["Speed"], r["file_name"]) for r in rows.collect()) == [("1", "10", "s1"), ("2", None, "s1")]
+    assert clean_sensors(rows, dt.date(2024, 1, 2)).count() == 1
