@@ -1,6 +1,7 @@
 """The queries whose result is also stated in SQL, as (job over a data folder, SQL) pairs, for the tests."""
 
-from urbanflow.plans import audits, collisions, mobility, outputs, ride_sharing, sensors, trip_files, trip_reports, trips, weather
+from urbanflow.plans import (audits, collision_places, collisions, congestion, mobility, outputs, ride_sharing, sensors, trip_files, trip_reports, trips,
+                             weather)
 
 QUERIES_WITH_SQL = {
     "rush_hour_borough_revenue": (trip_reports.run_rush_hour_borough_revenue, trip_reports.RUSH_HOUR_BOROUGH_REVENUE_SQL),
@@ -47,6 +48,10 @@ QUERIES_WITH_SQL = {
     "collision_geo_audit": (collisions.run_collision_geo_audit, collisions.COLLISION_GEO_AUDIT_SQL),
     "collision_value_counts": (collisions.run_collision_value_counts, collisions.COLLISION_VALUE_COUNTS_SQL),
     "earliest_collisions": (collisions.run_earliest_collisions, collisions.EARLIEST_COLLISIONS_SQL),
+    "fill_collision_boroughs": (collision_places.run_fill_collision_boroughs, collision_places.FILL_COLLISION_BOROUGHS_SQL),
+    "collisions_by_road_link": (collision_places.run_collisions_by_road_link, collision_places.COLLISIONS_BY_ROAD_LINK_SQL),
+    "congestion_episodes": (congestion.run_congestion_episodes, congestion.CONGESTION_EPISODES_SQL),
+    "taxi_speed_around_collisions": (congestion.run_taxi_speed_around_collisions, congestion.TAXI_SPEED_AROUND_COLLISIONS_SQL),
     "borough_daily_mobility": (mobility.run_borough_daily_mobility, mobility.BOROUGH_DAILY_MOBILITY_SQL),
     "shared_ride_pairs": (ride_sharing.run_shared_ride_pairs, ride_sharing.SHARED_RIDE_PAIRS_SQL),
     "clean_hourly_weather": (weather.run_clean_hourly_weather, weather.CLEAN_HOURLY_WEATHER_SQL),

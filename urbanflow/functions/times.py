@@ -43,6 +43,11 @@ def combine_date_time(date_col="crash_date", time_col="crash_time") -> Column:
             .when(valid, at_time))
 
 
+def micros(c) -> Column:
+    """Microseconds from 1970 to a wall-clock time, whatever the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
+
+
 def rush_hour_flag(ts, hours: Sequence[int] = RUSH_HOURS) -> Column:
     """1 when the hour of ``ts`` is a rush hour, else 0 (also for NULL)."""
     return F.when(F.hour(_col(ts)).isin(list(hours)), 1).otherwise(0).cast("int")
