@@ -63,6 +63,10 @@ def test_sample_of_copies_and_long_texts(spark, monkeypatch):
     sample = language_id.training_sample(documents(spark, rows).selectExpr("lang", "cast(text as binary) as text"), 20)
     assert sample["aa"] == sorted(t.encode()[:200] for t in few)
     assert len(set(sample["bb"])) == len(sample["bb"]) == 20 and {len(t) for t in sample["bb"]} == {200}
+    # Pieces come from anywhere in long texts, and do not depend on how rows are spread.
+    assert sum(t[:1].isdigit() for t in sample["bb"]) < 10
+    spread = documents(spark, rows).repartition(16).selectExpr("lang", "cast(text as binary) as text")
+    assert language_id.training_sample(spread, 20) == sample
 
 
 def test_odd_rows_and_missing_labels(spark):

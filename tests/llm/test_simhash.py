@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 import xxhash
 
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
@@ -45,10 +44,7 @@ def test_documents_against_all_pairs(spark):
     assert sorted(map(tuple, found.collect()), key=key) == sorted(expected, key=key)
 
 
-@pytest.mark.parametrize("paired", [1, 64])
-def test_links_of_crowded_fingerprints(spark, monkeypatch, paired):
-    """Small and large buckets lead to the same groups."""
-    monkeypatch.setattr(simhash, "PAIRED_BUCKET", paired)
+def test_links_of_crowded_fingerprints(spark):
     generator = random.Random(8)
     prints = set()
     for _ in range(4):
@@ -57,7 +53,7 @@ def test_links_of_crowded_fingerprints(spark, monkeypatch, paired):
             prints.add(centre ^ sum(1 << b for b in generator.sample(range(63), generator.randrange(5))))
     prints = sorted(prints)
     links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
-    assert all((r["a"] ^ r["b"]).bit_count() <= 2 for r in links.collect())
+    assert sorted(map(tuple, links.collect())) == [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if (a ^ b).bit_count() <= 2]
     component = {r["node"]: r["component"] for r in simhash.connected_components(links, "a", "b").collect()}
     by_pairs = groups(prints)
     for i, p in enumerate(prints):

@@ -6,17 +6,19 @@ an item's words is edited, the same holds for one of its pieces at least.  A
 document is searched with windows as long as each piece.  The CGK random walk
 embeds windows and pieces so that a small edit distance becomes a small Hamming
 distance: it reads a text word by word, and after each step a random
-bit of the step and the word decides whether it moves on.  A window becomes a
-candidate when, in one of several repetitions, all of a few sampled places of
-the embedded texts agree.  Candidates are verified by the exact edit distance
+bit of the step and the word decides whether it moves on.  In each of several
+repetitions, the words at a few sampled places of an embedded window are
+looked up among those of the embedded pieces, and what agrees is a candidate.
+As many repetitions are made as ``TARGET_RECALL`` needs.  Candidates are verified by the exact edit distance
 between the whole item and any part of the text around the window.
 
-Only windows that have some words in a row in common with the piece are
+Only windows that have some words in a row in common with a piece of their length are
 embedded.  That loses nothing: k edits cut a piece of n words into at most
 k + 1 runs, so one run of at least (n - k) / (k + 1) words is unchanged.
 
 Words are compared without punctuation and with A-Z in lower case.  NULL and
-empty texts match nothing, nor do items without words.  Items are held in
+empty texts match nothing, nor do items without words.  Rows that repeat an id
+or have none are searched one by one, and extra columns are ignored.  Items are held in
 memory in blocks of bounded size; every document is compared with all blocks.
 """
 
@@ -25,7 +27,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ from urbanflow.llm.batches import filter_texts, text_blocks, text_bytes
 from urbanflow.sources.tables import read_table
 
 MAX_EDIT_SHARE = 0.2
-REPETITIONS, SAMPLED_PLACES = 24, 3
+TARGET_RECALL = 0.99
+SAMPLED_PLACES = 3
 ITEMS_PER_BLOCK = 20_000
 PIECE_WORDS = 40
 PAIRS_AT_ONCE = 20_000
@@ -53,6 +56,13 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.lower().translate(TO_SPACES).split()
 
 
+def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (position in ``keys``, position in the sorted ``table``) with equal values."""
+    first, last = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
+    count = last - first
+    return np.repeat(np.arange(len(keys)), count), np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def row_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` ids."""
     count = max(len(ids) - size + 1, 0)
@@ -77,6 +87,41 @@ def embed(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, walk: np.
     return result
 
 
+@dataclass
+class Repetition:
+    """One random walk with sampled places: embedded texts that agree there have the same key."""
+
+    walk: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def draw(cls, random: np.random.Generator) -> Repetition:
+        # Places are sampled where a walk over the text is still reading.
+        return cls(random.integers(0, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1), random.random(SAMPLED_PLACES) * 1.8)
+
+    def keys(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        if not len(starts):
+            return np.zeros(0, dtype=np.uint64)
+        embedded = embed(tokens, starts, lengths, self.walk, int(2 * lengths.max()))
+        sampled = [embedded[(place * lengths).astype(np.int64), np.arange(len(starts))] for place in self.places]
+        return row_hashes(np.stack([lengths, *sampled], axis=1).reshape(-1), SAMPLED_PLACES + 1)[::SAMPLED_PLACES + 1]
+
+
+@cache
+def repetitions(max_edit_share: float, target_recall: float = TARGET_RECALL, seed: int = 5) -> list[Repetition]:
+    """As many repetitions as it takes to find this share of the longest pieces with the most edits allowed."""
+    random = np.random.default_rng(seed)
+    count, lengths = 1000, np.full(1000, PIECE_WORDS)
+    pieces = random.integers(1, 1 << 30, (count, PIECE_WORDS))
+    edited = np.argsort(random.random(pieces.shape), axis=1) < int(PIECE_WORDS * max_edit_share + 1e-9)
+    copies, starts = np.where(edited, random.integers(1, 1 << 30, pieces.shape), pieces), np.arange(count) * PIECE_WORDS
+    found, result = np.zeros(count, dtype=bool), []
+    while found.mean() < target_recall:
+        result.append(Repetition.draw(random))
+        found |= result[-1].keys(pieces.reshape(-1), starts, lengths) == result[-1].keys(copies.reshape(-1), starts, lengths)
+    return result
+
+
 def part_edits(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Least number of word edits between each item (a row, ``lengths`` words) and any part of its region (a row)."""
     columns = np.arange(regions.shape[1] + 1)
@@ -94,7 +139,7 @@ def part_edits(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> n
 
 @dataclass
 class ItemIndex:
-    """The words of a block of items, their pieces, and for pieces with unchanged runs of each size where their runs occur."""
+    """The words of a block of items, their pieces, where the pieces' runs of each size occur, and each repetition's sorted keys."""
 
     vocabulary: dict[bytes, int]
     words: np.ndarray
@@ -105,6 +150,7 @@ class ItemIndex:
     piece_offsets: np.ndarray
     piece_lengths: np.ndarray
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    tables: list[tuple[Repetition, np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, texts: list[bytes], max_edit_share: float) -> ItemIndex:
@@ -123,62 +169,56 @@ class ItemIndex:
                 pieces.append((item, first, last - first))
         runs = {size: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
                 for size, rows in found.items()}
-        return cls(vocabulary, words, np.cumsum(lengths) - lengths, lengths, allowed(lengths), *np.array(pieces, dtype=np.int64).reshape(-1, 3).T, runs)
+        starts = np.cumsum(lengths) - lengths
+        owners, offsets, sizes = np.array(pieces, dtype=np.int64).reshape(-1, 3).T
+        tables = []
+        for repetition in repetitions(max_edit_share) if pieces else []:
+            keys = repetition.keys(words, starts[owners] + offsets, sizes)
+            order = np.argsort(keys, kind="stable")
+            tables.append((repetition, keys[order], order))
+        return cls(vocabulary, words, starts, lengths, allowed(lengths), owners, offsets, sizes, runs, tables)
 
     def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Window starts, their pieces and a place inside the document, for all windows that share a run with a piece."""
+        """Starts, lengths and a place inside the document of all windows that share a run with a piece of their length."""
         found = []
         for size, (hashes, pieces, offsets) in self.runs.items():
             known = np.concatenate([[0], np.cumsum(ids > 0)])
             places = np.flatnonzero(known[size:] - known[:-size] == size) if len(ids) >= size else np.zeros(0, dtype=np.int64)
             here = row_hashes(ids, size)[places]
-            first, last = np.searchsorted(hashes, here, "left"), np.searchsorted(hashes, here, "right")
-            count = last - first
-            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            place = np.repeat(places, count)
-            found.append((place - offsets[entry], pieces[entry], place))
+            at, entry = look_up(hashes, here)
+            found.append((places[at] - offsets[entry], self.piece_lengths[pieces[entry]], places[at]))
         if not found:
             return (np.zeros(0, dtype=np.int64),) * 3
-        start, piece, place = (np.concatenate(c) for c in zip(*found))
-        _, once = np.unique(start * len(self.piece_items) + piece, return_index=True)
-        return start[once], piece[once], place[once]
-
-    def candidates(self, ids: np.ndarray, start: np.ndarray, piece: np.ndarray, seed: int = 5) -> np.ndarray:
-        """Whether each window agrees with its piece at all sampled places of one repetition at least."""
-        random = np.random.default_rng(seed)
-        length, begins = self.piece_lengths[piece], self.starts[self.piece_items] + self.piece_offsets
-        steps = int(2 * length.max())
-        agreed = np.zeros(len(start), dtype=bool)
-        for _ in range(REPETITIONS):
-            walk = random.integers(0, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            # Places are sampled where a walk over the piece is still reading.
-            sampled = (random.random((SAMPLED_PLACES, 1)) * 1.8 * length).astype(np.int64)
-            left = np.flatnonzero(~agreed)
-            own, used = np.unique(piece[left], return_inverse=True)
-            texts = embed(self.words, begins[own], self.piece_lengths[own], walk, steps)
-            windows = embed(ids, start[left], length[left], walk, steps)
-            same = np.ones(len(left), dtype=bool)
-            for places in sampled[:, left]:
-                same &= texts[places, used] == windows[places, np.arange(len(left))]
-            agreed[left] = same
-        return agreed
+        start, length, place = (np.concatenate(c) for c in zip(*found))
+        _, once = np.unique(start * (PIECE_WORDS + 1) + length, return_index=True)
+        return start[once], length[once], place[once]
+
+    def candidates(self, ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and pieces that agree at all sampled places of one repetition at least."""
+        pairs = np.zeros(0, dtype=np.int64)
+        for at in range(0, len(start), PAIRS_AT_ONCE):
+            found = [pairs]
+            for repetition, keys, pieces in self.tables:
+                window, entry = look_up(keys, repetition.keys(ids, start[at:at + PAIRS_AT_ONCE], length[at:at + PAIRS_AT_ONCE]))
+                found.append((window + at) * len(pieces) + pieces[entry])
+            pairs = np.unique(np.concatenate(found))
+        return np.divmod(pairs, max(len(self.piece_items), 1))
 
     def matches(self, documents: list[bytes]) -> list[tuple[int, int, int]]:
         """(document, item, edits) for every item found in a document."""
         margin = int((self.lengths + self.edits).max(initial=0)) + 1
         pad, ids, begins, filled = np.zeros(margin, dtype=np.int64), [], [], 0
-        look_up = self.vocabulary.get
+        number = self.vocabulary.get
         for text in documents:
-            own = np.array([look_up(w, 0) for w in plain_words(text)], dtype=np.int64)
+            own = np.array([number(w, 0) for w in plain_words(text)], dtype=np.int64)
             ids += [pad, own]
             begins.append(filled + margin)
             filled += margin + len(own)
         ids = np.concatenate([*ids, pad])
-        start, piece, place = self.windows(ids)
-        parts = range(0, len(start), PAIRS_AT_ONCE)
-        chosen = np.flatnonzero(np.concatenate([np.zeros(0, dtype=bool), *(self.candidates(ids, start[a:a + PAIRS_AT_ONCE], piece[a:a + PAIRS_AT_ONCE]) for a in parts)]))
-        item = self.piece_items[piece[chosen]]
-        start, place = start[chosen] - self.piece_offsets[piece[chosen]], place[chosen]
+        start, length, place = self.windows(ids)
+        window, piece = self.candidates(ids, start, length)
+        item = self.piece_items[piece]
+        start, place = start[window] - self.piece_offsets[piece], place[window]
         # Several pieces can lead to the same place of an item; pairs of similar length are compared together.
         _, once = np.unique(np.stack([self.lengths[item], item, start]), axis=1, return_index=True)
         starts, items, places = start[once], item[once], place[once]

@@ -8,13 +8,13 @@ changes its language is labelled piece by piece; its own language is the one
 with the largest expected number of words.
 
 The model is fitted on at most ``SAMPLE_ROWS`` different labelled texts per
-language, chosen by a checksum of their text; of longer texts the first
-``SAMPLE_BYTES`` bytes are used.  Half of the
+language, chosen by a checksum of their text; of longer texts a piece of
+``SAMPLE_BYTES`` bytes is used, which may lie anywhere in the text.  Half of the
 training sequences are spliced from two languages, so that changes occur.
 
 A text without any letter, a NULL text, and every text if there are no
 labels, gets ``und`` with score 0.  Rows that repeat an id are labelled one by
-one.
+one; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from urbanflow.sources.tables import read_table
 
 UNKNOWN = "und"
 SAMPLE_ROWS, SAMPLE_BYTES = 150, 20_000
+SAMPLE_PARTS = 64
 FEATURES = 1 << 17
 SEQUENCE, BATCH, EPOCHS, RATE = 32, 256, 3, 0.3
 SEGMENT = 128
@@ -156,11 +157,18 @@ class LanguageModel:
 
 
 def training_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, list[bytes]]:
-    """Up to ``rows`` different texts per label, the same in every run; ``docs`` has text (binary) and lang."""
-    pieces = docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-    pieces = pieces.withColumn("hash", F.xxhash64("text", F.lit(29)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = pieces.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= rows).select("lang", "hash")
+    """Up to ``rows`` different texts per label, the same in every run; ``docs`` has text (binary) and lang.
+
+    The lowest hashes are found in parts of each language first, so the last step ranks a bounded number.
+    """
+    labelled = docs.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text", F.lit(29)))
+    start = F.pmod("hash", F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1
+    pieces = labelled.select("lang", "hash", F.substring(F.col("text"), start, F.lit(SAMPLE_BYTES)).alias("text"))
+    chosen = pieces.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(SAMPLE_PARTS)))
+    for keys in (("lang", "part"), ("lang",)):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= rows).drop("rank")
+    chosen = chosen.drop("part")
     sample = defaultdict(list)
     for r in pieces.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "text").collect():
         sample[r["lang"]].append(bytes(r["text"]))

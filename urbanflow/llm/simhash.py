@@ -10,10 +10,8 @@ reference fingerprints (pivots) are computed once.  Two fingerprints at
 distance d differ by at most d in each of these coordinates, so a pair with a
 larger difference is discarded without being compared; the surviving pairs
 are verified bit by bit.  Pairs are formed only among fingerprints that agree
-in two of four 16-bit blocks, as any two within two bits do.  Where such a
-bucket is large, its members are instead linked through the values one bit
-away from them: two fingerprints within two bits of each other share one.
-That is exact too, and linear in the size of the bucket.
+in six of their eight bytes, as any two within two bits do.  The members of such a
+bucket differ in two bytes alone, so it stays small however many texts there are.
 
 A text without words has fingerprint zero and is linked like any other.  NULL
 texts count as empty, and a NULL document id never names a group that also
@@ -41,8 +39,8 @@ from urbanflow.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 PIVOTS = [Random(2024 + i).getrandbits(64) - (1 << 63) for i in range(16)]
-# Buckets with more fingerprints than this are linked through shared neighbours instead of pairs.
-PAIRED_BUCKET = 64
+# Every choice of two bytes, as the 64-bit number in which all others are set.
+SIX_BYTES = [~(0xFF << 8 * i | 0xFF << 8 * j) for i, j in combinations(range(8), 2)]
 # For each byte value, its bits spread over the eight bytes of an integer, so that one addition counts eight bits.
 SPREAD_BITS = sum(((np.arange(256, dtype=np.uint64) >> np.uint64(k)) & np.uint64(1)) << np.uint64(8 * k) for k in range(8))
 
@@ -88,34 +86,24 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: str = "doc_
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(compute, schema)
 
 
-def fingerprint_links(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of fingerprints that connect all those within two bits of each other.
+def signed(number: int) -> int:
+    """The 64 lowest bits as a signed integer."""
+    return (number + (1 << 63)) % (1 << 64) - (1 << 63)
 
-    ``distinct`` has each fingerprint once.  Every pair within the distance
-    is joined by a link or a chain of links, and each link is within it.
-    """
+
+def fingerprint_links(distinct: DataFrame) -> DataFrame:
+    """All pairs (a, b) of fingerprints within two bits of each other; ``distinct`` has each fingerprint once."""
     fp = F.col("fingerprint")
-    table = distinct.select(fp, F.array(*[F.bit_count(fp.bitwiseXOR(F.lit(p))).cast("tinyint") for p in PIVOTS]).alias("far"))
-    block = [F.shiftrightunsigned(fp, 16 * i).bitwiseAND(0xFFFF) for i in range(4)]
-    buckets = F.array(*[F.lit(n << 32).cast("long").bitwiseOR(F.shiftleft(block[i], 16)).bitwiseOR(block[j])
-                        for n, (i, j) in enumerate(combinations(range(4), 2))])
-    keyed = table.select("*", F.explode(buckets).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    rows = cut_lineage(keyed.join(shared, "bucket"))
-    few = rows.where(F.col("members") <= PAIRED_BUCKET)
-    one = few.select("bucket", fp.alias("a"), F.col("far").alias("far_a"))
-    other = few.select("bucket", fp.alias("b"), F.col("far").alias("far_b"))
+    keyed = distinct.select(fp, F.posexplode(F.array(*[fp.bitwiseAND(F.lit(signed(m))) for m in SIX_BYTES])).alias("bytes", "bucket"))
+    shared = keyed.groupBy("bytes", "bucket").agg(F.count("*").alias("members")).where("members > 1").drop("members")
+    far = F.array(*[F.bit_count(fp.bitwiseXOR(F.lit(p))).cast("tinyint") for p in PIVOTS])
+    rows = cut_lineage(keyed.join(shared, ["bytes", "bucket"]).withColumn("far", far))
+    one, other = (rows.select("bytes", "bucket", fp.alias(name), F.col("far").alias(f"far_{name}")) for name in "ab")
     near = F.lit(True)
     for i in range(len(PIVOTS)):
         near = near & (F.abs(F.col("far_a")[i] - F.col("far_b")[i]) <= MAX_BITS)
-    pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("a") < F.col("b")) & near)
-    links = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS).select("a", "b")
-    around = F.array(fp, *[fp.bitwiseXOR(F.lit((1 << i) - ((1 << 64) if i == 63 else 0))) for i in range(64)])
-    centred = rows.where(F.col("members") > PAIRED_BUCKET).select(fp).distinct().select(fp, F.explode(around).alias("centre"))
-    # At most 65 fingerprints are within one bit of a value, so these groups stay small.
-    through = (centred.groupBy("centre").agg(F.sort_array(F.collect_list("fingerprint")).alias("near")).where(F.size("near") > 1)
-               .select(F.col("near")[0].alias("a"), F.explode(F.slice("near", 2, 64)).alias("b")))
-    return links.unionAll(through).distinct()
+    pairs = one.join(other, ["bytes", "bucket"]).where((F.col("a") < F.col("b")) & near)
+    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
