@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
 from urbanflow.llm import simhash
@@ -74,3 +75,11 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in simhash.connected_components(edges, "a", "b").collect()}
     assert found == {**{i: 0 for i in range(101)}, 500: 500, 501: 500}
+
+
+def test_no_join_gathers_a_side_on_the_driver(spark, capsys):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.fingerprint_links(prints).explain()
+    simhash.near_duplicate_groups(documents(spark, [(1, "a b c d"), (2, "a b c d")])).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

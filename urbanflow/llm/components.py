@@ -11,7 +11,7 @@ from urbanflow.llm.batches import cut_lineage
 def _point_to_least(edges: DataFrame) -> DataFrame:
     """For every node its neighbours (columns node, other), each paired with the least of them and the node."""
     least = edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-    return edges.join(least, "node")
+    return edges.join(least.hint("merge"), "node")
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
     Each round links every node's larger neighbours, then its smaller ones,
     to the least node in sight; the number of rounds grows with the logarithm
-    of the number of nodes, and no round holds a component in one task.
+    of the number of nodes, and no round holds a component in one task or gathers nodes on the driver.
     Edges with a NULL end are ignored.
     """
     x, y = F.col(a), F.col(b)

@@ -12,6 +12,8 @@ larger difference is discarded without being compared; the surviving pairs
 are verified bit by bit.  Pairs are formed only among fingerprints that agree
 in six of their eight bytes, as any two within two bits do.  The members of such a
 bucket differ in two bytes alone, so it stays small however many texts there are.
+All joins sort and merge: Spark underestimates tables of buckets, and broadcasting
+one would gather it on the driver.
 
 A text without words has fingerprint zero and is linked like any other.  NULL
 texts count as empty, and a NULL document id never names a group that also
@@ -97,12 +99,12 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     keyed = distinct.select(fp, F.posexplode(F.array(*[fp.bitwiseAND(F.lit(signed(m))) for m in SIX_BYTES])).alias("bytes", "bucket"))
     shared = keyed.groupBy("bytes", "bucket").agg(F.count("*").alias("members")).where("members > 1").drop("members")
     far = F.array(*[F.bit_count(fp.bitwiseXOR(F.lit(p))).cast("tinyint") for p in PIVOTS])
-    rows = cut_lineage(keyed.join(shared, ["bytes", "bucket"]).withColumn("far", far))
+    rows = cut_lineage(keyed.join(shared.hint("merge"), ["bytes", "bucket"]).withColumn("far", far))
     one, other = (rows.select("bytes", "bucket", fp.alias(name), F.col("far").alias(f"far_{name}")) for name in "ab")
     near = F.lit(True)
     for i in range(len(PIVOTS)):
         near = near & (F.abs(F.col("far_a")[i] - F.col("far_b")[i]) <= MAX_BITS)
-    pairs = one.join(other, ["bytes", "bucket"]).where((F.col("a") < F.col("b")) & near)
+    pairs = one.join(other.hint("merge"), ["bytes", "bucket"]).where((F.col("a") < F.col("b")) & near)
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS).select("a", "b").distinct()
 
 
@@ -111,10 +113,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: st
     prints = cut_lineage(fingerprints(docs, size, id_col, text_col))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
     members = connected_components(fingerprint_links(distinct.select("fingerprint")), "a", "b")
-    linked = distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
+    linked = distinct.join(members.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component"))
     groups = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return (prints.join(linked.join(groups, "component").select("fingerprint", "component_id"), "fingerprint")
+    return (prints.join(linked.join(groups.hint("merge"), "component").select("fingerprint", "component_id").hint("merge"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
@@ -131,7 +133,7 @@ def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, id_col: str =
     key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     groups = near_duplicate_groups(numbered.select(key.alias("doc_id"), F.col(text_col).alias("text")), size)
     first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
-    return numbered.join(first, row, "left_semi").drop(row)
+    return numbered.join(first.hint("merge"), row, "left_semi").drop(row)
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
