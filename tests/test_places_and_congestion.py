@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from urbanflow.plans.collision_places import METRES_LAT, METRES_LON, collisions_by_road_link
-from urbanflow.plans.congestion import congestion_episodes
+from urbanflow.plans.congestion import congestion_episodes, taxi_speed_around_collisions
 from urbanflow.sources.schemas import COLLISIONS_SCHEMA
 
 READING = "Id string, Speed string, TravelTime string, DataAsOf string, linkPoints string, Borough string, linkName string, file_name string, landed_at timestamp_ntz"
@@ -47,3 +47,11 @@ def test_episodes_cross_midnight_and_end_at_gaps(spark):
     # Now half of 50 counts: three hours hold an episode together, one second more ends it.
     assert found == [(23, 4, 3, 4.0), (7, 8, 3, 3.0), (8, 8, 1, 9.0)]
     assert congestion_episodes(rows.where(F.lit(False))).count() == 0
+
+
+def test_crash_cells_are_not_gathered_on_the_driver(spark, capsys):
+    crashes = spark.createDataFrame([], COLLISIONS_SCHEMA)
+    trips = spark.createDataFrame([], "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance float, "
+                                      "pickup_latitude double, pickup_longitude double")
+    taxi_speed_around_collisions(crashes.unionAll(crashes), trips.unionAll(trips)).explain()
+    assert "SortMergeJoin [x#" in capsys.readouterr().out

@@ -57,7 +57,8 @@ def taxi_speed_around_collisions(collisions: DataFrame, trips: DataFrame, radius
 
     A crash meets the trips of its surroundings through a grid in space and
     time.  Cells are as wide as the searched span, so a crash lies in at most
-    two along each axis, and no pair is formed from farther away.
+    two along each axis, and no pair is formed from farther away.  The join
+    merges sorted cells: the crashes' many cells are never gathered on the driver.
     """
     reach = chord_for_miles(radius_miles) + 1e-9
     span = HOURS_AROUND * HOUR
@@ -77,7 +78,7 @@ def taxi_speed_around_collisions(collisions: DataFrame, trips: DataFrame, radius
                      *[F.floor(at / (2 * reach)).alias(axis) for axis, at in zip(axes, unit_vector(*pickup_point))]))
     since = F.col("start") - F.col("crash")
     near = (since >= -span) & (since < span) & (haversine_miles(*crash_point, *pickup_point) <= radius_miles)
-    by_hour = (rides.join(crashes, [*axes, "slot"]).where(near).groupBy(F.floor(since / HOUR).cast("int").alias("hours"))
+    by_hour = (rides.join(crashes.hint("merge"), [*axes, "slot"]).where(near).groupBy(F.floor(since / HOUR).cast("int").alias("hours"))
                .agg(F.count("*").alias("trips"), (F.sum("miles") / F.sum("duration")).alias("mph")))
     every = collisions.sparkSession.range(-HOURS_AROUND, HOURS_AROUND).select(F.col("id").cast("int").alias("hours"))
     return every.join(by_hour, "hours", "left").select("hours", F.coalesce("trips", F.lit(0)).alias("trips"), "mph")
