@@ -132,6 +132,13 @@ def test_late_files_replace_nothing_newer(spark, scratch):
         run()
 
 
+def test_latest_links_are_written_by_many_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    snapshot(f"{scratch}/in", "s1", *[(str(i), "1/2/2024 10:00:00", "10", "Queens") for i in range(50)])
+    found = stream_latest_links(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert found.count() == 50 and len(found.inputFiles()) > 1
+
+
 def test_lookup_columns_are_bound_by_name(spark, scratch):
     with open(f"{scratch}/zones.csv", "w") as f:
         f.write("Borough,LocationID,note\nQueens,7,1\n\"St, George\",none,2\n")

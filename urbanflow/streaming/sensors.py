@@ -84,7 +84,8 @@ def stream_latest_links(spark: SparkSession, landing_dir: str, output_path: str,
     output = LoadedOutput(spark, output_path, [])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        output.replace(batch.coalesce(1), partitions=[()])
+        # Each task writes the links whose state it holds; one task for all would load the whole state.
+        output.replace(batch, partitions=[()])
 
     run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish)
                         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
