@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from urbanflow.plans.outputs import export_collisions_json, export_trips_csv
 from urbanflow.plans.sensors import clean_sensors, first_landing_date, sensor_speed_by_borough_hour
 from urbanflow.plans.trips import clean_trips_zones, load_trips_job, read_trip_months, rewrite_trip_month
+from urbanflow.sources import sinks
 from urbanflow.sources.feeds import read_collisions_csv, read_weather_documents
 from urbanflow.streaming.sensors import stream_clean_sensors, stream_sensor_speed
 from tests.oracle import compare
@@ -39,6 +40,14 @@ def test_exports_round_trip(spark, data_root, scratch):
     assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 1
 
 
+def test_large_csv_exports_have_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    rows = spark.range(35).selectExpr("id", "concat('line\\n', id) AS text").coalesce(1)
+    sinks.write_csv(rows, f"{scratch}/csv")
+    back = sinks.read_csv_export(spark, f"{scratch}/csv", rows.schema)
+    assert multiset(back) == multiset(rows) and len(back.inputFiles()) == 4
+
+
 def test_collision_csv_quoted_newline(spark, scratch):
     # Made-up collision record whose location holds a line break.
     header = ",".join(f"c{i}" for i in range(29))
