@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from urbanflow.operators import learning
 from urbanflow.operators.graph import pagerank
 from urbanflow.plans.trip_analytics import (approx_distinct_zone_pairs, approx_top_pickup_zones,
                                             approx_trip_distance_quantiles)
@@ -69,3 +70,12 @@ def test_tip_model_beats_baseline(spark, data_root):
     row = tip_prediction(trips).first()
     assert row.train_rows > 0 and row.test_rows > 0
     assert row.model_mae <= row.baseline_mae
+
+
+def test_training_rows_are_spread_when_a_partition_is_large(spark):
+    rows = spark.range(0, 1000, numPartitions=1)
+    spread = learning.spread_rows(rows, 100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) <= 110
+    assert learning.spread_rows(rows, 1000) is rows
+    assert learning.spread_rows(rows.limit(0), 100).count() == 0
