@@ -79,3 +79,19 @@ def test_training_rows_are_spread_when_a_partition_is_large(spark):
     assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) <= 110
     assert learning.spread_rows(rows, 1000) is rows
     assert learning.spread_rows(rows.limit(0), 100).count() == 0
+
+
+def test_absolute_loss_trees_train_on_spread_rows(spark, monkeypatch):
+    partitions, spread_rows = [], learning.spread_rows
+
+    def recorded(df, most):
+        spread = spread_rows(df, most)
+        partitions.append(spread.select(F.spark_partition_id()).distinct().count())
+        return spread
+
+    monkeypatch.setattr(learning, "TRAINING_ROWS", 50)
+    monkeypatch.setattr(learning, "spread_rows", recorded)
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("id AS fare", "id % 7 AS zone", "id * 0.2D AS tip")
+    model = learning.fit_gbt(rows, ("fare", "zone"), "tip", loss="absolute", max_iter=1)
+    assert partitions == [4]
+    assert learning.mean_absolute_error(learning.predict(model, rows, ("fare", "zone")), "tip", F.col("prediction")) < 2
