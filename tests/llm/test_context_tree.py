@@ -82,6 +82,24 @@ def test_held_out_text_and_base_score(spark):
     assert bits < 1.9
 
 
+@pytest.mark.parametrize("common, partitions", [(40, 1), (1 << 20, 5)])
+def test_every_context_counts_however_rare(spark, monkeypatch, common, partitions):
+    """Scores are those of one tree with all contexts, for any partitioning and whatever the tasks hold of it."""
+    monkeypatch.setattr(context_tree, "COMMON_GRAMS", common)
+    generator = random.Random(3)
+    texts = ["".join(generator.choices("abcde é", k=60)) for _ in range(40)] + ["", None]
+    train = [(t or "").encode() for i, t in enumerate(texts) if i % 4]
+    counts = Counter()
+    for gram, n in zip(*[x.tolist() for x in context_tree.count_grams(train)]):
+        for d in range(context_tree.DEPTH + 1):
+            counts[d << 56 | gram & (1 << 8 * (d + 1)) - 1] += n
+    keys = np.array(sorted(counts), dtype=np.int64)
+    model = context_tree.ByteModel.build(keys, np.array([counts[k] for k in keys.tolist()]))
+    docs = documents(spark, list(enumerate(texts))).repartition(partitions)
+    found = {r["doc_id"]: r["score"] for r in context_tree.score_documents(docs, F.col("doc_id") % 4 == 0).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(model.scores([(t or "").encode() for t in texts]).tolist(), rel=1e-4)
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     held_out = F.coalesce(F.col("doc_id") == 1, F.lit(False))
