@@ -30,7 +30,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -284,23 +284,29 @@ class GramTable:
 
     In a table of hashed places the most frequent gram gets each place; the
     others go to a further table.  The first one is small enough for the
-    processor's cache.
+    processor's cache.  The tables are made at the first search, so that a
+    broadcast sends the grams alone and each worker makes them once.
     """
 
     FIRST_BITS = 17
 
     def __init__(self, grams: np.ndarray, log10: np.ndarray):
         """``grams`` in ascending order of their frequency."""
-        self.tables = []
-        bits = self.FIRST_BITS
-        while len(grams) or not self.tables:
-            place = self._places(grams, len(self.tables), bits)
+        self.given = grams, log10
+
+    @cached_property
+    def tables(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        (grams, log10), self.given = self.given, None
+        tables, bits = [], self.FIRST_BITS
+        while len(grams) or not tables:
+            place = self._places(grams, len(tables), bits)
             keys, values = np.full(1 << bits, -1, dtype=np.int64), np.zeros(1 << bits, dtype=np.float32)
             keys[place], values[place] = grams, log10  # the last of equal places stays
-            self.tables.append((bits, keys, values))
+            tables.append((bits, keys, values))
             other = keys[place] != grams
             grams, log10 = grams[other], log10[other]
             bits = max(len(grams), 1).bit_length()
+        return tables
 
     @staticmethod
     def _places(grams: np.ndarray, table: int, bits: int) -> np.ndarray:
@@ -448,14 +454,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = frequent_grams(chances, COMMON_GRAMS)
     held = chances.where(frequent).toArrow()
     order = np.argsort(held.column("n").to_numpy())
-    tables = spark.sparkContext.broadcast([held.column(c).to_numpy()[order] for c in ("gram", "log10")])
+    tables = spark.sparkContext.broadcast(GramTable(*[held.column(c).to_numpy()[order] for c in ("gram", "log10")]))
     words = cut_lineage(word_counts(training))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The most frequent words are in most documents: every task holds their counts, and only rare words are joined.
     common = spark.sparkContext.broadcast({bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()})
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = common.value, GramTable(*tables.value)
+        known, table = common.value, tables.value
         for block in text_blocks(batches, "text"):
             contents = text_bytes(block.column("text"))
             found = []
