@@ -29,6 +29,17 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer_file):
         assert words.encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_equal_words_are_looked_up_once(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    words = token_store.WordTokens(tokenizer)
+    # Made up for the test: case matters for special tokens and before some combining marks.
+    texts = ["Nation nation NATION", "nation, Nation.*", "", "J\u030c j\u030c nation", "NATION<|endoftext|> <|ENDOFTEXT|>. nation<|endoftext|>."]
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert words.encode_all([t.encode() for t in texts[:2]]) == [struct.pack(f"<{len(i)}I", *i) for i in ids[:2]]
+    assert set(words) == {b"nation", b"nation,", b"nation.*", b",", b".*"}
+    assert words.encode_all([t.encode() for t in texts]) == [struct.pack(f"<{len(i)}I", *i) for i in ids]
+
+
 def test_round_trip_of_odd_rows(spark, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     rows = ODD_ROWS + [(20 + i, t) for i, t in enumerate(TEXTS)]

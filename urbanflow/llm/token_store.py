@@ -15,12 +15,16 @@ texts' hashes.  Other columns of the input are ignored.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +34,7 @@ from urbanflow.llm.batches import text_blocks, text_bytes
 from urbanflow.session import scratch_path
 from urbanflow.sources.tables import read_table
 
-# Words whose token ids a task remembers at a time (about 200 bytes each).
+# Words whose token ids a Python worker remembers at a time (about 200 bytes each).
 CACHED_WORDS = 600_000
 
 ORC_OPTIONS = {
@@ -47,23 +51,35 @@ ORC_OPTIONS = {
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+# Signs that may end a word.
+SIGNS = string.punctuation.encode()
+
+
+def is_latin(text: str) -> bool:
+    """Whether a text has only letters, all of them before U+0130."""
+    return text.isalpha() and (text.isascii() or max(text) < "\u0130")
+
 
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit integers in bytes, computed when first asked for.
 
     For tokenizers that drop white space and never join characters across
-    it, so that a text's ids are those of its words in a row.  Words of
-    Latin letters can go straight to the tokenizer's model; this is done
-    only if it gives the full tokenizer's ids for some sample words.
+    it, so that a text's ids are those of its words in a row.  If the full
+    tokenizer's ids for some sample words show that it ignores case and keeps
+    signs apart from the letters before them, words are remembered in lower
+    case, signs at their end are looked up apart, and words of Latin letters
+    go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.older: dict[bytes, bytes] = {}
+        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         samples = ["the", "Nation", "straße", "Éléphants", "año", "don"]
-        self.direct = tokenizer.model is not None and all(
-            self._by_model(w) == self._in_full(w) and self._by_model(w) + self._in_full(",") == self._in_full(w + ",") for w in samples)
+        self.direct = self.model is not None and self._in_full("DON'T") == self._in_full("don't") and all(
+            self._by_model(w) == self._in_full(w) and self._by_model(w) + self._in_full(s) == self._in_full(w + s)
+            for w in samples for s in (",", ".'*"))
 
     def _in_full(self, word: str) -> bytes:
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -72,30 +88,59 @@ class WordTokens(dict):
         letters = word.lower()
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
+        return _packed([t.id for t in self.model.tokenize(letters)])
+
+    def _has_special(self, lower: bytes) -> bool:
+        return any(t in lower for t in self.special)
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             text = word.decode("utf-8", "replace")
-            stem = text[:-1] if text[-1] in ".," else text
-            if not (self.direct and stem.isalpha() and max(stem) < "\u0130"):
+            if not self.direct:
                 ids = self._in_full(text)
-            elif len(stem) < len(text):
-                ids = self[word[:-1]] + self[word[-1:]]
-            elif (lower := word.lower()) != word:
-                ids = self[lower]
-            else:
+            elif is_latin(text):
                 ids = self._by_model(text)
+            elif (stem := word.rstrip(SIGNS)) != word and is_latin(stem[-2:].decode("utf-8", "replace")[-1:]) and not self._has_special(word.lower()):
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = self._in_full(text)
         self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
+    def _folded(self, text: bytes) -> bytes:
+        """``text`` with A-Z in lower case, unless that could change its ids.
+
+        Special tokens are told apart by case, and some letters form one
+        character with a combining mark (U+0300 to U+037F) in one case only.
+        """
+        lower = text.lower()
+        return lower if self.direct and b"\xcc" not in text and b"\xcd" not in text and not self._has_special(lower) else text
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each text; a word that occurs several times in them is looked up once."""
         if len(self) > CACHED_WORDS // 2:
             # Words in use move over from the older half when they are next asked for; the others are forgotten.
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        words = pc.ascii_split_whitespace(pa.array(map(self._folded, texts), pa.binary()).view(pa.string()))
+        known = words.values.dictionary_encode()
+        ids = pa.array(map(self.__getitem__, known.dictionary.view(pa.binary()).to_pylist()), pa.large_binary()).take(known.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[words.offsets.to_numpy()].tolist() if len(ids) else [0]
+        packed = memoryview(data or b"")
+        return [packed[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+    def encode(self, text: bytes) -> bytes:
+        return self.encode_all([text])[0]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The words of a tokenizer's definition (JSON), kept by a Python worker from one task to the next."""
+    from tokenizers import Tokenizer
+
+    return WordTokens(Tokenizer.from_str(definition))
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -117,12 +162,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     end = _packed([end_id])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words = WordTokens(Tokenizer.from_str(definition.value))
+        words = word_tokens(definition.value)
         part, start = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches, "text"):
-            ids = [words.encode(t) + end for t in text_bytes(block.column("text"))]
+            ids = [t + end for t in words.encode_all(text_bytes(block.column("text")))]
             ends = list(accumulate((len(i) // 4 for i in ids), initial=0))
             values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(ids))])
             n = len(ids)
