@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from urbanflow.plans.collisions import load_collisions_json
 from urbanflow.plans.sensors import append_clean_sensors, clean_sensors
 from urbanflow.plans.weather import append_borough_weather
-from urbanflow.sources.feeds import read_lookup_csv, read_sensor_tsv, read_weather_documents
+from urbanflow.sources.feeds import document_pieces, read_lookup_csv, read_sensor_tsv, read_weather_documents
 from urbanflow.streaming.sensors import stream_latest_links
 
 FEED = ["Id", "Speed", "TravelTime", "Status", "DataAsOf", "linkId", "linkPoints", "EncodedPolyLine", "EncodedPolyLineLvls", "Owner",
@@ -57,6 +57,19 @@ def test_documents_appended_later_arrive_once(spark, scratch, small_splits):
     assert load() == load() == expected
 
 
+def test_small_files_are_listed_once_and_not_opened_again(spark, scratch, small_splits):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(f"{landing}/below")
+    for i in range(12):
+        append(f"{landing}/{'below/' * (i % 2)}{i}.txt", weather("Queens", i), weather("Bronx County", i))
+    found = append_borough_weather(spark, landing, out)
+    assert found.count() == 24 and len(found.inputFiles()) == 2  # one file per borough, however many were read
+    files = {r["path"]: r["length"] for r in document_pieces(spark, landing).collect()}
+    assert len(files) == 12 and document_pieces(spark, landing, known=files.items()).rdd.getNumPartitions() == 0
+    grown = min(files)
+    assert {r["path"] for r in document_pieces(spark, landing, known=(files | {grown: 1}).items()).collect()} == {grown}
+
+
 def test_documents_on_lines_need_their_separator(spark, scratch):
     landing, out = f"{scratch}/in", f"{scratch}/out"
     os.mkdir(landing)

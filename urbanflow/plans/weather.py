@@ -145,30 +145,34 @@ def append_borough_weather(spark: SparkSession, landing_dir: str, output_path: s
     for source in output.loaded_sources():
         documents, length, path = source.split(" ", 2)
         loaded[path] = max(loaded.get(path, (0, 0)), (int(documents), int(length)))
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-             .select("path", "length", F.col("_metadata.file_path").alias("name")).collect())  # lists the files without reading them
-    grown = {r["name"]: r for r in files if r["length"] > loaded.get(r["name"], (0, 0))[1]}
-    if not grown:
-        return output.read(schema)
-
-    pieces = document_pieces(spark, [r["path"] for r in grown.values()], separator)
-    blocks = (pieces.groupBy("path", "block")
-              .agg(F.min("row").alias("first"), F.count("*").alias("n"), F.max_by(F.col("value").rlike(r"\}\s*\z"), "row").alias("whole"),
-                   F.bool_or(F.col("value").rlike(NEW_DOCUMENT)).alias("glued"))
-              .orderBy("path", "block").collect())
-    if any(r["glued"] for r in blocks):
-        raise ValueError("these documents do not meet at the separator")
-    # A document's place in its file: those in earlier blocks, and those before it in its own.
-    places, ends, whole = [], {}, {}
-    for r in blocks:
-        before = ends.get(r["path"], 0)
-        places.append((r["path"], r["block"], before - r["first"], loaded.get(r["path"], (0, 0))[0]))
-        ends[r["path"]], whole[r["path"]] = before + r["n"], r["whole"]
-    ends = {path: n if whole[path] else n - 1 for path, n in ends.items()}
-    limits = spark.createDataFrame([(*p, ends[p[0]]) for p in places], "path string, block long, shift long, start long, end long")
-    place = F.col("row") + F.col("shift")
-    fresh = pieces.join(F.broadcast(limits), ["path", "block"]).where((place >= F.col("start")) & (place < F.col("end")))
-    output.add(clean_borough_weather(parse_documents(fresh)), [f"{n} {grown[path]['length'] if whole[path] else 0} {path}" for path, n in ends.items()])
+    pieces = document_pieces(spark, landing_dir, separator, [(path, length) for path, (_, length) in loaded.items()])
+    # Opening many small files takes longer than keeping their text for the second look.
+    pieces = pieces.persist()
+    try:
+        blocks = (pieces.groupBy("path", "block")
+                  .agg(F.min("row").alias("first"), F.count("*").alias("n"), F.max_by(F.col("value").rlike(r"\}\s*\z"), "row").alias("whole"),
+                       F.bool_or(F.col("value").rlike(NEW_DOCUMENT)).alias("glued"), F.max("length").alias("length"))
+                  .orderBy("path", "block").collect())
+        blocks = [r for r in blocks if r["length"] > loaded.get(r["path"], (0, 0))[1]]
+        if not blocks:
+            return output.read(schema)
+        if any(r["glued"] for r in blocks):
+            raise ValueError("these documents do not meet at the separator")
+        # A document's place in its file: those in earlier blocks, and those before it in its own.
+        places, ends, whole = [], {}, {}
+        for r in blocks:
+            before = ends.get(r["path"], 0)
+            places.append((r["path"], r["block"], before - r["first"], loaded.get(r["path"], (0, 0))[0]))
+            ends[r["path"]], whole[r["path"]] = before + r["n"], r["length"] if r["whole"] else 0
+        ends = {path: n if whole[path] else n - 1 for path, n in ends.items()}
+        limits = spark.createDataFrame([(*p, ends[p[0]]) for p in places], "path string, block long, shift long, start long, end long")
+        place = F.col("row") + F.col("shift")
+        fresh = pieces.join(F.broadcast(limits), ["path", "block"]).where((place >= F.col("start")) & (place < F.col("end")))
+        # Rebalanced, so that the number of files written follows from the rows and not from the number of files read.
+        output.add(clean_borough_weather(parse_documents(fresh)).hint("rebalance", "Location"),
+                   [f"{n} {whole[path]} {path}" for path, n in ends.items()])
+    finally:
+        pieces.unpersist()
     return output.read(schema)
 
 
